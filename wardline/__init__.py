@@ -14,3 +14,14 @@ Layout:
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+try:
+    # Python UDFs defined in this package are shipped to executors by value, so
+    # workers need no installed copy of the package.
+    from pyspark import cloudpickle as _cloudpickle
+
+    _cloudpickle.register_pickle_by_value(_sys.modules[__name__])
+except (ImportError, AttributeError):
+    pass
