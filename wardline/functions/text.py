@@ -5,6 +5,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from wardline.functions.stem import stem
@@ -49,7 +50,7 @@ def expand_words(tokens, lexicon: dict[str, str] | None = None) -> Column:
     return F.flatten(F.transform(c, lambda t: F.split(F.coalesce(F.try_element_at(m, t), t), " ")))
 
 
-@pandas_udf("array<string>")
+@pandas_udf(T.ArrayType(T.StringType()))
 def stem_tokens(tokens: pd.Series) -> pd.Series:
     """Porter2 stems of every token, memoised per batch over distinct words."""
     memo: dict[str, str] = {}

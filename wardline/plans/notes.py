@@ -33,7 +33,8 @@ def note_sections(spark: SparkSession, base: str) -> DataFrame:
                                    for s in SECTIONS])
 
 
-def demographic_columns(text=F.col("text")) -> dict:
+def demographic_columns(text=None) -> dict:
+    text = F.col("text") if text is None else text
     summary = N.section(text, "Summary")
     return {"sex": N.sex_from_summary(summary), "age": N.age_from_summary(summary),
             "weight": N.first_number(N.section(text, "Weight")),
@@ -53,7 +54,8 @@ def note_diagnosis(spark: SparkSession, base: str) -> DataFrame:
                                      pre.alias("icd_prefix"))
 
 
-def temperature_column(text=F.col("text")):
+def temperature_column(text=None):
+    text = F.col("text") if text is None else text
     return N.temperature_f(text, N.section(text, "Temperature"))
 
 
@@ -62,7 +64,8 @@ def note_temperature(spark: SparkSession, base: str) -> DataFrame:
     return notes(spark, base).select("note_id", temperature_column().alias("temp_f"))
 
 
-def symptom_columns(text=F.col("text")) -> dict:
+def symptom_columns(text=None) -> dict:
+    text = F.col("text") if text is None else text
     b = N.bullets(N.section(text, "Symptoms"))
     cols = {s.replace(" ", "_"): F.array_contains(b, s).cast("int") for s in N.SYMPTOMS}
     denies = N.section(text, "Denies")
@@ -82,7 +85,8 @@ def note_onset(spark: SparkSession, base: str) -> DataFrame:
     return notes(spark, base).select("note_id", b.alias("onset_bucket"), s.alias("sudden"))
 
 
-def risk_columns(text=F.col("text")) -> dict:
+def risk_columns(text=None) -> dict:
+    text = F.col("text") if text is None else text
     cols = {k: N.risk_flag(text, pos, neg) for k, (pos, neg) in N.RISK_PHRASES.items()}
     cols["travel"] = N.travel_flag(text)
     return cols
