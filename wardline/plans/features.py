@@ -12,6 +12,7 @@ from wardline.operators import current as C
 from wardline.operators import prep as P
 from wardline.operators import snapshot_features as SF
 from wardline.operators.ordered import row_index
+from wardline.plans import sqlparts as S
 from wardline.session import output_path
 from wardline.sources.tables import read_table
 
@@ -270,3 +271,120 @@ def calibrate_scores(spark: SparkSession, base: str, model: str = "risk24h_v3")
     iso = IsotonicRegression(featuresCol="_x", labelCol="rate", weightCol="_w",
                              predictionCol="calibrated", isotonic=True).fit(data)
     return iso.transform(data).select("score", "calibrated", "n")
+
+
+# Reference SQL (DuckDB) restating each job above over the raw tables.
+
+def _numeric_cte(cols: list[str]) -> str:
+    return (f"WITH {S.CURRENT},\nnum AS (SELECT encounter_id, snapshot_hour, "
+            + ", ".join(f"{S.numeric(c)} AS {c}" for c in cols) + " FROM cur)")
+
+
+def _labelled_cte(cols: list[str]) -> str:
+    items = ["c.encounter_id", "c.snapshot_hour", f"{S.label_of()} AS label"]
+    items += [f"{S.numeric('c.' + c)} AS {c}" for c in cols]
+    return (f"WITH {S.CURRENT},\n{S.CURRENT_OUTCOME},\nlab AS (SELECT " + ", ".join(items)
+            + " FROM cur c LEFT JOIN cur_out o USING (encounter_id))")
+
+
+SPARSE_STDDEV_SQL = _numeric_cte(SUMMARY) + f""",
+lv AS ({S.long_union('num', SUMMARY, lambda c: f'coalesce({c}, 0)')})
+SELECT feature, avg(CASE WHEN value = 0 THEN 1.0 ELSE 0.0 END) AS zero_share,
+       CASE WHEN avg(CASE WHEN value = 0 THEN 1.0 ELSE 0.0 END) < 0.2
+            THEN coalesce(stddev_pop(CASE WHEN value <> 0 THEN value END), 0) ELSE 0 END AS sdev
+FROM lv GROUP BY feature"""
+
+SIMPLE_STATS_SQL = _numeric_cte(SUMMARY) + f""",
+lv AS ({S.long_union('num', SUMMARY)}),
+modes AS (SELECT feature, value AS mode FROM (
+    SELECT feature, value, count(*) AS n FROM lv WHERE value IS NOT NULL GROUP BY feature, value)
+  QUALIFY row_number() OVER (PARTITION BY feature ORDER BY n DESC, value) = 1)
+SELECT feature, avg(value) AS mean, quantile_cont(value, 0.5) AS median, any_value(m.mode) AS mode,
+       count(*) - count(value) AS n_missing
+FROM lv LEFT JOIN modes m USING (feature) GROUP BY feature"""
+
+MISSING_INDICATOR_SQL = _numeric_cte(SUMMARY) + """
+SELECT encounter_id, snapshot_hour, list_filter([""" + ", ".join(
+    f"CASE WHEN {c} IS NULL THEN '{c}' END" for c in SUMMARY) + """], lambda x: x IS NOT NULL) AS missing,
+  CAST(""" + " + ".join(f"CASE WHEN {c} IS NULL THEN 1 ELSE 0 END" for c in SUMMARY) + """ AS INT)
+  AS n_missing
+FROM num"""
+
+ONE_HOT_SQL = f"""WITH {S.CURRENT}
+SELECT encounter_id, snapshot_hour, """ + ", ".join(
+    f"CAST(coalesce(upper(avpu) = '{lv}', false) AS INT) AS avpu_{lv.replace(' ', '_')}"
+    for lv in sorted(M.AVPU_LEVELS)) + " FROM cur"
+
+ORDINAL_SQL = """WITH e AS (SELECT encounter_id, upper(trim(patient_class)) AS patient_class FROM encounters),
+levels AS (SELECT patient_class, CAST(row_number() OVER (ORDER BY patient_class) - 1 AS INT) AS code
+           FROM (SELECT DISTINCT patient_class FROM e WHERE patient_class IS NOT NULL))
+SELECT encounter_id, patient_class, code FROM e LEFT JOIN levels USING (patient_class)"""
+
+DISCRETIZE_SQL = _numeric_cte(["pulse"]) + """,
+edges AS (SELECT quantile_cont(pulse, 1 / 3) AS e1, quantile_cont(pulse, 2 / 3) AS e2 FROM num)
+SELECT encounter_id, snapshot_hour, pulse,
+  CAST(CASE WHEN pulse IS NOT NULL THEN (CASE WHEN e1 <= pulse THEN 1 ELSE 0 END)
+                                      + (CASE WHEN e2 <= pulse THEN 1 ELSE 0 END) END AS INT) AS bin
+FROM num, edges"""
+
+STANDARD_SCALE_SQL = _numeric_cte(SCALED) + """,
+st AS (SELECT """ + ", ".join(f"avg({c}) AS m_{c}, stddev_pop({c}) AS s_{c}" for c in SCALED) + """ FROM num)
+SELECT encounter_id, snapshot_hour, """ + ", ".join(
+    f"({c} - m_{c}) / CASE WHEN s_{c} = 0 THEN 1 ELSE s_{c} END AS {c}" for c in SCALED) + """
+FROM num, st"""
+
+ROBUST_SCALE_SQL = _numeric_cte(SCALED) + """,
+st AS (SELECT """ + ", ".join(
+    f"quantile_cont({c}, 0.5) AS m_{c}, quantile_cont({c}, 0.75) - quantile_cont({c}, 0.25) AS r_{c}"
+    for c in SCALED) + """ FROM num)
+SELECT encounter_id, snapshot_hour, """ + ", ".join(
+    f"({c} - m_{c}) / CASE WHEN r_{c} = 0 THEN 1 ELSE r_{c} END AS {c}" for c in SCALED) + """
+FROM num, st"""
+
+CLASS_WEIGHTS_SQL = _labelled_cte([]) + """
+SELECT CAST(label AS INT) AS label, count(*) AS n_rows,
+       (SELECT count(*) FROM lab) / (2.0 * count(*)) AS weight
+FROM lab GROUP BY label"""
+
+ANOVA_F_SQL = _labelled_cte(SUMMARY) + f""",
+lv AS ({S.long_union('lab', SUMMARY, keys='label')}),
+g AS (SELECT feature, label, count(*) AS ng, avg(value) AS mg, var_pop(value) AS vg
+      FROM lv WHERE value IS NOT NULL GROUP BY feature, label),
+t AS (SELECT feature, sum(ng) AS n, sum(ng * mg) / sum(ng) AS m FROM g GROUP BY feature),
+s AS (SELECT feature, n, sum(ng * (mg - m) * (mg - m)) AS ssb, sum(ng * vg) AS ssw
+      FROM g JOIN t USING (feature) GROUP BY feature, n)
+SELECT feature, CASE WHEN ssw > 0 AND n > 2 THEN (ssb / 1) / (ssw / (n - 2)) END AS f_score,
+       CAST(n AS BIGINT) AS n FROM s"""
+
+VARIANCE_SQL = _numeric_cte(SUMMARY) + f""",
+lv AS ({S.long_union('num', SUMMARY)})
+SELECT feature, var_pop(value) AS variance, coalesce(var_pop(value) > 0, false) AS kept
+FROM lv GROUP BY feature"""
+
+KFOLD_SQL = f"""WITH {S.CURRENT},
+o AS (SELECT encounter_id, snapshot_hour,
+             row_number() OVER (ORDER BY snapshot_hour, encounter_id) - 1 AS idx,
+             count(*) OVER () AS n FROM cur),
+p AS (SELECT *, n // 5 AS q, n % 5 AS r FROM o)
+SELECT encounter_id, snapshot_hour,
+  CAST(CASE WHEN idx < r * (q + 1) THEN idx // (q + 1) ELSE r + (idx - r * (q + 1)) // q END AS INT)
+  AS fold
+FROM p"""
+
+TIME_SPLIT_SQL = f"""WITH {S.CURRENT},
+o AS (SELECT snapshot_hour, row_number() OVER (ORDER BY snapshot_hour, encounter_id) - 1 AS idx FROM cur),
+n AS (SELECT count(*) AS n FROM cur),
+f AS (SELECT CAST(fold AS INT) AS fold, n // 6 AS b, n - (5 - fold + 1) * (n // 6) AS train_rows
+      FROM range(1, 6) t(fold), n)
+SELECT f.fold, CAST(train_rows AS BIGINT) AS train_rows, CAST(b AS BIGINT) AS test_rows,
+  (SELECT snapshot_hour FROM o WHERE idx = train_rows) AS test_start,
+  (SELECT snapshot_hour FROM o WHERE idx = train_rows + b - 1) AS test_end
+FROM f"""
+
+COVARIANCE_SQL = f"""WITH {S.CURRENT},
+v AS (SELECT {S.numeric('pulse')} AS pulse, {S.numeric('respirations')} AS respirations,
+             {S.numeric('spo2')} AS spo2, {S.temp_f('temperature')} AS temp_f FROM cur),
+c AS (SELECT * FROM v WHERE pulse IS NOT NULL AND respirations IS NOT NULL
+                          AND spo2 IS NOT NULL AND temp_f IS NOT NULL)
+""" + "\nUNION ALL ".join(f"SELECT '{a}' AS feature_a, '{b}' AS feature_b, covar_pop({a}, {b}) AS cov FROM c"
+                          for a in SF.VITALS for b in SF.VITALS)
