@@ -74,8 +74,8 @@ class Bundle:
         return self.model.stages[-1]
 
 
-def train_gbt(train: DataFrame, features: list[str], max_iter: int = 60, max_depth: int = 4,
-              step: float = 0.1, subsample: float = 0.8, feature_share: str = "0.8",
+def train_gbt(train: DataFrame, features: list[str], max_iter: int = 30, max_depth: int = 4,
+              step: float = 0.2, subsample: float = 0.8, feature_share: str = "0.8",
               seed: int = 7) -> PipelineModel:
     """Boosted trees with row and column subsampling and early stopping.
 
@@ -86,7 +86,7 @@ def train_gbt(train: DataFrame, features: list[str], max_iter: int = 60, max_dep
     gbt = GBTClassifier(labelCol=LABEL, featuresCol="features", maxIter=max_iter,
                         maxDepth=max_depth, stepSize=step, subsamplingRate=subsample,
                         featureSubsetStrategy=feature_share, validationIndicatorCol=VALIDATION,
-                        validationTol=0.001, seed=seed, cacheNodeIds=True, checkpointInterval=10)
+                        validationTol=0.001, seed=seed, cacheNodeIds=False, checkpointInterval=10)
     return Pipeline(stages=[fill_stage(features), assemble_stage(features), gbt]).fit(data)
 
 
