@@ -164,13 +164,17 @@ def exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def _classifier_dir(spark: SparkSession, path: str) -> str:
+    """Folder of the saved pipeline's last stage (the classifier)."""
+    stage_dirs = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/pipeline/stages")
+    fs = stage_dirs.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(st.getPath().toString() for st in fs.listStatus(stage_dirs))[-1]
+
+
 def leaves(spark: SparkSession, path: str, bundle: Bundle) -> list[list[TR.Leaf]]:
     """The classifier's leaves on the log-odds scale, read from the saved pipeline."""
     clf = bundle.classifier
-    stage_dirs = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/pipeline/stages")
-    fs = stage_dirs.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    last = sorted(st.getPath().toString() for st in fs.listStatus(stage_dirs))[-1]
-    nodes = TR.read_nodes(spark, last)
+    nodes = TR.read_nodes(spark, _classifier_dir(spark, path))
     if isinstance(clf, GBTClassificationModel):
         # P = 1 / (1 + exp(-2 * sum(weight * tree))): fold the weight and the 2 into leaves.
         return TR.leaves_from_nodes(nodes, list(clf.treeWeights), scale=2.0)
@@ -179,6 +183,15 @@ def leaves(spark: SparkSession, path: str, bundle: Bundle) -> list[list[TR.Leaf]
     raise ValueError(f"no tree contributions for {type(clf).__name__}")
 
 
+def forest(spark: SparkSession, path: str, bundle: Bundle) -> list[TR.TreeArrays]:
+    """The boosted classifier as flat node arrays on the log-odds scale."""
+    clf = bundle.classifier
+    if not isinstance(clf, GBTClassificationModel):
+        raise ValueError(f"vectorised scoring is for boosted models, not {type(clf).__name__}")
+    return TR.arrays_from_nodes(TR.read_nodes(spark, _classifier_dir(spark, path)),
+                                list(clf.treeWeights), scale=2.0)
+
+
 def importances(bundle: Bundle) -> list[float]:
     clf = bundle.classifier
     if hasattr(clf, "featureImportances"):
