@@ -17,6 +17,10 @@ from wardline.sources.tables import read_table
 
 KEY = SF.KEY
 FEATURES = list(SF.FEATURE_COLUMNS)
+# The features a scoring request can supply: those cleaned from its fields alone.
+REQUEST_FEATURES = ["blood_pressure_sys", "blood_pressure_dia", "pulse", "respirations", "spo2",
+                    "albumin", "base_excess", "wbc", "glucose", "age", "avpu_code",
+                    "iv_device_code", "temp_f", "weight_lb"]
 # Snapshots before this hour train the models; later ones are held out.
 TRAIN_END = "2026-09-01 00:00:00"
 

@@ -46,15 +46,20 @@ def _small_result(spark: SparkSession, df: DataFrame) -> DataFrame:
     return spark.createDataFrame(df.collect(), df.schema)
 
 
+# Bundle kinds: trainer and the feature list it uses.
+KINDS = {"gbt": (B.train_gbt, D.FEATURES), "forest": (B.train_forest, D.FEATURES),
+         "logistic": (B.train_logistic, D.FEATURES), "request": (B.train_gbt, D.REQUEST_FEATURES)}
+
+
 def train_bundle(spark: SparkSession, base: str, kind: str = "gbt") -> tuple[B.Bundle, DataFrame]:
     """Fit a bundle on the training months, save it, and return it with per-split metrics."""
     lab = D.labelled_features(spark, base).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         train = lab.filter(F.col("split") == "train")
-        fit = {"gbt": B.train_gbt, "forest": B.train_forest, "logistic": B.train_logistic}[kind]
-        model = fit(train, D.FEATURES)
+        fit, feats = KINDS[kind]
+        model = fit(train, feats)
         scored = B.probability(model.transform(lab))
-        meta = B.describe(model, scored.filter(F.col("split") == "train"), D.FEATURES,
+        meta = B.describe(model, scored.filter(F.col("split") == "train"), feats,
                           MODEL_NAME if kind == "gbt" else f"risk24h_{kind}")
         bundle = B.Bundle(model, meta)
         B.save(bundle, bundle_path(spark, base, kind))
@@ -132,13 +137,13 @@ def rank_of(p: Column, edges: list[float]) -> Column:
 
 
 def explained(spark: SparkSession, base: str, bundle: B.Bundle, keep: list[str] | None = None,
-              passthrough: list[str] | None = None) -> DataFrame:
+              passthrough: list[str] | None = None, kind: str = "gbt") -> DataFrame:
     """Scored snapshots with ``contributions`` (array of feature, value, contribution) and ``bias``.
 
     Contributions are on the log-odds scale; with the bias they add up to
     logit(probability).
     """
-    leaves = B.leaves(spark, bundle_path(spark, base), bundle)
+    leaves = B.leaves(spark, bundle_path(spark, base, kind), bundle)
     feats = bundle.features
     inputs = [B.input_name(f) for f in feats]
     scored = scored_features(spark, base, bundle, keep)

@@ -117,7 +117,7 @@ def missing_replace(spark: SparkSession, base: str) -> DataFrame:
                     F.lit("warn").alias("level")))
 
 
-def display_columns() -> list:
+def display_columns(fields: list[str] | None = None) -> list:
     """(feature, display text) pairs shown to a clinician for each raw input."""
     def shown(text):
         t = F.trim(text)
@@ -126,7 +126,7 @@ def display_columns() -> list:
     nums = M.numbers("blood_pressure")
     pairs = [("blood_pressure_sys", shown(F.try_element_at(nums, F.lit(1)))),
              ("blood_pressure_dia", shown(F.try_element_at(nums, F.lit(2))))]
-    for c in MEASUREMENTS:
+    for c in (fields or MEASUREMENTS):
         if c == "blood_pressure":
             continue
         v = shown(F.col(c))
