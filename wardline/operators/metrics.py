@@ -160,6 +160,8 @@ def roc_points(scored: DataFrame, by: list[str]) -> DataFrame:
 
     Returns (by..., seq, threshold, fpr, tpr); one-class groups give no rows.
     """
+    if not by:
+        return roc_points(scored.withColumn("_all", F.lit(0)), ["_all"]).drop("_all")
     counts = score_counts(scored, by)
     counts = counts.withColumn("_neg_score", -F.col("score"))
     run = running_totals(counts, by, ["_neg_score"],
@@ -190,6 +192,8 @@ def roc_points(scored: DataFrame, by: list[str]) -> DataFrame:
 def precision_recall(scored: DataFrame, by: list[str]) -> DataFrame:
     """Precision and recall at each distinct score (``score >= t``) and the step-wise
     average precision per group; groups without positives give no rows."""
+    if not by:
+        return precision_recall(scored.withColumn("_all", F.lit(0)), ["_all"]).drop("_all")
     counts = score_counts(scored, by).withColumn("_neg_score", -F.col("score"))
     run = running_totals(counts, by, ["_neg_score"], {"tp": F.col("pos"), "fp": F.col("neg")},
                          key="_neg_score")
