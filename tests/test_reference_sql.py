@@ -5,7 +5,10 @@ from __future__ import annotations
 import pytest
 
 from tests.oracle import assert_same, duck
+from wardline.plans import evaluation as EV
 from wardline.plans import features as FE
+from wardline.plans import scoring as SC
+from wardline.plans import snapshots as SN
 
 CASES = [
     ("sparse_stddev", FE.sparse_stddev, FE.SPARSE_STDDEV_SQL),
@@ -22,6 +25,24 @@ CASES = [
     ("split_kfold", FE.split_kfold, FE.KFOLD_SQL),
     ("split_time", FE.split_time, FE.TIME_SPLIT_SQL),
     ("covariance", FE.covariance, FE.COVARIANCE_SQL),
+    ("class_performance", EV.class_performance, EV.CLASS_PERFORMANCE_SQL),
+    ("diagnostic_rates", EV.diagnostic_rates, EV.DIAGNOSTIC_RATES_SQL),
+    ("confusion_matrix", EV.confusion_matrix, EV.CONFUSION_MATRIX_SQL),
+    ("agreement_metrics", EV.agreement_metrics, EV.AGREEMENT_SQL),
+    ("loss_metrics", EV.loss_metrics, EV.LOSS_SQL),
+    ("calibration_curve", EV.calibration_curve, EV.CALIBRATION_SQL),
+    ("roc_auc", EV.roc_auc, EV.ROC_AUC_SQL),
+    ("outcomes_per_hundred", EV.outcomes_per_hundred, EV.OUTCOMES_PER_HUNDRED_SQL),
+    ("score_summary", EV.score_summary, EV.SCORE_SUMMARY_SQL),
+    ("cutoff_sweep", EV.cutoff_sweep, EV.CUTOFF_SWEEP_SQL),
+    ("snapshot_ingest", SN.snapshot_ingest, SN.SNAPSHOT_INGEST_SQL),
+    ("labelled_snapshots", SN.labelled_snapshots, SN.LABELLED_SNAPSHOTS_SQL),
+    ("outcome_merge", SN.outcome_merge, SN.OUTCOME_MERGE_SQL),
+    ("clean_pressure", SN.clean_pressure, SN.CLEAN_PRESSURE_SQL),
+    ("clean_temperature", SN.clean_temperature, SN.CLEAN_TEMPERATURE_SQL),
+    ("clean_weight", SN.clean_weight, SN.CLEAN_WEIGHT_SQL),
+    ("clean_numeric", SN.clean_numeric, SN.CLEAN_NUMERIC_SQL),
+    ("fit_baseline", SC.fit_baseline, SC.FIT_BASELINE_SQL),
 ]
 
 

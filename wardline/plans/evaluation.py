@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wardline.operators import current as C
 from wardline.operators import metrics as MT
 from wardline.operators.ordered import exact_quantiles, row_index
+from wardline.plans import sqlparts as S
 from wardline.session import output_path
 from wardline.sources.tables import read_table
 
@@ -363,3 +364,101 @@ def bootstrap_cap(spark: SparkSession, base: str, cap: int = 10_000, seed: int =
     small = idx.join(sizes.filter(F.col("n") <= cap).select(*MODEL), MODEL) \
         .select(*MODEL, F.col("idx").cast("int").alias("draw"), "score_id", "score", "label")
     return drawn.unionByName(small)
+
+
+# Reference SQL (DuckDB) restating the jobs above over the raw tables.
+
+def _rates_sql(undefined: str = "NULL") -> str:
+    r = S.ratio
+    return ", ".join([
+        f"{r('tp', 'tp + fn', undefined)} AS tpr", f"{r('tn', 'tn + fp', undefined)} AS tnr",
+        f"{r('tp', 'tp + fp', undefined)} AS ppv", f"{r('tn', 'tn + fn', undefined)} AS npv",
+        f"{r('fn', 'fn + tp', undefined)} AS fnr", f"{r('fp', 'fp + tn', undefined)} AS fpr",
+        f"{r('fp', 'fp + tp', undefined)} AS fdr", f"{r('fn', 'fn + tn', undefined)} AS for_rate",
+        f"{r('tp + tn', 'n_obs', undefined)} AS acc",
+        f"{r('2 * tp', '2 * tp + fp + fn', undefined)} AS f1",
+        "CASE WHEN (tp + fp) * (tp + fn) * (tn + fp) * (tn + fn) = 0 THEN NULL ELSE "
+        "(CAST(tp AS DOUBLE) * tn - CAST(fp AS DOUBLE) * fn) / sqrt(CAST(tp + fp AS DOUBLE) * (tp + fn) "
+        "* (tn + fp) * (tn + fn)) END AS mcc"])
+
+
+CLASS_PERFORMANCE_SQL = f"""WITH {S.SCORED},
+cm AS ({S.confusion()}), a AS ({S.auc()})
+SELECT model_name, n_obs, sum_score / n_obs AS mean_prob, sum_label / n_obs AS mean_labels,
+       CAST(tp + fp AS DOUBLE) / n_obs AS mean_pred, 1 - sum_label / n_obs AS no_info_accuracy,
+       a.auc, tp, fp, tn, fn, {_rates_sql()}
+FROM cm JOIN a USING (model_name)"""
+
+DIAGNOSTIC_RATES_SQL = f"""WITH {S.SCORED}, cm AS ({S.confusion()})
+SELECT model_name, {S.ratio('tp', 'tp + fn', '0.0')} AS sensitivity,
+       {S.ratio('tn', 'tn + fp', '0.0')} AS specificity, {S.ratio('tp', 'tp + fp', '0.0')} AS ppv,
+       {S.ratio('tn', 'tn + fn', '0.0')} AS npv, {S.ratio('tp + tn', 'n_obs', '0.0')} AS accuracy,
+       {S.ratio('tp + fp', 'n_obs', '0.0')} AS predicted_positive_rate,
+       {S.ratio('tp + fn', 'n_obs', '0.0')} AS prevalence,
+       {S.ratio('CAST(tp AS DOUBLE) * tn', 'CAST(fp AS DOUBLE) * fn', '0.0')} AS dor
+FROM cm"""
+
+CONFUSION_MATRIX_SQL = f"""WITH {S.CURRENT}, {S.SCORED}
+SELECT model_name, c.department_id, CAST(label AS INT) AS actual,
+       CAST(score > 0.2 AS INT) AS predicted, count(*) AS n
+FROM s JOIN cur c USING (encounter_id, snapshot_hour)
+GROUP BY model_name, c.department_id, label, score > 0.2"""
+
+AGREEMENT_SQL = f"""WITH {S.SCORED}, cm AS ({S.confusion()}),
+k AS (SELECT *, CAST(tp + tn AS DOUBLE) / n_obs AS po,
+             (CAST(tp + fp AS DOUBLE) * (tp + fn) + CAST(fn + tn AS DOUBLE) * (fp + tn))
+             / (CAST(n_obs AS DOUBLE) * n_obs) AS pe FROM cm)
+SELECT model_name, {S.ratio('tp + tn', 'n_obs')} AS accuracy,
+       ({S.ratio('tp', 'tp + fn')} + {S.ratio('tn', 'tn + fp')}) / 2 AS balanced_accuracy,
+       CASE WHEN 1 - pe = 0 THEN NULL ELSE (po - pe) / (1 - pe) END AS kappa,
+       {S.ratio('tp', 'tp + fp + fn')} AS jaccard,
+       CASE WHEN (tp + fp) * (tp + fn) * (tn + fp) * (tn + fn) = 0 THEN NULL ELSE
+         (CAST(tp AS DOUBLE) * tn - CAST(fp AS DOUBLE) * fn)
+         / sqrt(CAST(tp + fp AS DOUBLE) * (tp + fn) * (tn + fp) * (tn + fn)) END AS mcc,
+       1 - {S.ratio('tp + tn', 'n_obs')} AS error_rate
+FROM k"""
+
+LOSS_SQL = f"""WITH {S.SCORED}
+SELECT model_name,
+       avg(-(label * ln(least(greatest(score, 1e-15), 1 - 1e-15))
+             + (1 - label) * ln(1 - least(greatest(score, 1e-15), 1 - 1e-15)))) AS log_loss,
+       avg((score - label) * (score - label)) AS brier, count(*) AS n
+FROM s GROUP BY model_name"""
+
+CALIBRATION_SQL = f"""WITH {S.SCORED}
+SELECT model_name, CAST(least(floor(score * 10), 9) AS INT) AS bin, avg(score) AS mean_score,
+       avg(label) AS observed_rate, count(*) AS n
+FROM s GROUP BY model_name, least(floor(score * 10), 9)"""
+
+ROC_AUC_SQL = f"""WITH {S.SCORED},
+s2 AS (SELECT *, CAST(date_trunc('month', snapshot_hour) AS DATE) AS month FROM s)
+SELECT model_name, month, auc, CAST(n_pos AS BIGINT) AS n_pos, CAST(n_neg AS BIGINT) AS n_neg
+FROM ({S.auc('model_name, month').replace('FROM s)', 'FROM s2)')})"""
+
+OUTCOMES_PER_HUNDRED_SQL = f"""WITH {S.SCORED}, cm AS ({S.confusion('score >= 0.2')})
+SELECT model_name, """ + ", ".join(
+    f"CAST(round_even({c} * 100.0 / n_obs, 0) AS BIGINT) AS {c}" for c in ("tp", "fp", "tn", "fn")) + """
+FROM cm"""
+
+SCORE_SUMMARY_SQL = """SELECT model_name, avg(score) AS mean, stddev_pop(score) AS stddev,
+       quantile_cont(score, 0.5) AS median, min(score) AS min, max(score) AS max, count(*) AS count
+FROM score_log WHERE score IS NOT NULL AND NOT isnan(score) GROUP BY model_name"""
+
+CUTOFF_SWEEP_SQL = f"""WITH {S.SCORED},
+b AS (SELECT model_name, min(score) AS lo, max(score) AS hi FROM s GROUP BY model_name),
+g AS (SELECT model_name, cutoff FROM b,
+        (SELECT CAST(0.01 AS DOUBLE) + CAST(0.01 AS DOUBLE) * i AS cutoff FROM range(0, 100) t(i))
+      WHERE cutoff >= greatest(lo, 0.01) AND cutoff < least(hi, 0.99)),
+cm AS (SELECT g.model_name, g.cutoff, count(*) AS n_obs,
+              count(*) FILTER (WHERE score > cutoff AND label = 1) AS tp,
+              count(*) FILTER (WHERE score > cutoff AND label = 0) AS fp,
+              count(*) FILTER (WHERE score <= cutoff AND label = 0) AS tn,
+              count(*) FILTER (WHERE score <= cutoff AND label = 1) AS fn
+       FROM g JOIN s USING (model_name) GROUP BY g.model_name, g.cutoff)
+SELECT model_name, cutoff, {S.ratio('tp + tn', 'n_obs')} AS acc,
+       {S.ratio('2 * tp', '2 * tp + fp + fn')} AS f1,
+       CASE WHEN (tp + fp) * (tp + fn) * (tn + fp) * (tn + fn) = 0 THEN NULL ELSE
+         (CAST(tp AS DOUBLE) * tn - CAST(fp AS DOUBLE) * fn)
+         / sqrt(CAST(tp + fp AS DOUBLE) * (tp + fn) * (tn + fp) * (tn + fn)) END AS mcc,
+       tp + fp AS n_pred_pos
+FROM cm"""

@@ -16,6 +16,7 @@ from wardline.models import bundle as B
 from wardline.models import dataset as D
 from wardline.models import trees as TR
 from wardline.operators import metrics as MT
+from wardline.plans import sqlparts as S
 from wardline.plans.snapshots import display_columns
 from wardline.session import output_path
 from wardline.sources import store
@@ -290,3 +291,15 @@ def risk_score_batch(spark: SparkSession, base: str, n: int = TOP_N) -> DataFram
     path = output_path(spark, "risk_scores", base)
     store.write_table(out, path, sort_by=KEY)
     return spark.read.parquet(path)
+
+
+# Reference SQL (DuckDB) for the constant baseline over the raw tables.
+FIT_BASELINE_SQL = f"""WITH {S.CURRENT}, {S.CURRENT_OUTCOME},
+lab AS (SELECT CASE WHEN c.snapshot_hour < TIMESTAMP '{D.TRAIN_END}' THEN 'train' ELSE 'test' END
+               AS split, {S.label_of()} AS label
+        FROM cur c LEFT JOIN cur_out o USING (encounter_id)),
+p AS (SELECT avg(label) AS prior FROM lab WHERE split = 'train')
+SELECT split, count(*) AS n_rows, any_value(prior) AS prior,
+       CASE WHEN sum(label) > 0 AND sum(label) < count(*) THEN 0.5 END AS auc,
+       avg((prior - label) * (prior - label)) AS brier
+FROM lab, p GROUP BY split"""

@@ -10,6 +10,7 @@ from wardline.operators import current as C
 from wardline.operators import snapshot_features as SF
 from wardline.operators.windows import lag_windows as _lag_windows
 from wardline.operators.windows import pair_distances as _pair_distances
+from wardline.plans import sqlparts as S
 from wardline.session import output_path
 from wardline.sources import store
 from wardline.sources.tables import MEASUREMENTS, read_table
@@ -199,3 +200,46 @@ def pair_distances(spark: SparkSession, base: str) -> DataFrame:
     """Vital-sign distance between consecutive current snapshots of an encounter."""
     c = SF.cleaned(current(spark, base, True))
     return _pair_distances(c, SF.VITALS).select(*KEY, "prev_hour", "distance")
+
+
+# Reference SQL (DuckDB) restating the jobs above over the raw tables.
+
+SNAPSHOT_INGEST_SQL = f"""WITH {S.CURRENT},
+v AS (SELECT encounter_id, snapshot_hour, count(DISTINCT snapshot_id) AS n_versions,
+             count(*) AS n_rows FROM snapshots GROUP BY encounter_id, snapshot_hour)
+SELECT encounter_id, snapshot_hour, c.snapshot_id, c.patient_id, c.department_id, c.received_ts,
+       n_versions, n_rows
+FROM cur c JOIN v USING (encounter_id, snapshot_hour)"""
+
+LABELLED_SNAPSHOTS_SQL = f"""WITH {S.CURRENT}, {S.CURRENT_OUTCOME}
+SELECT c.encounter_id, c.snapshot_hour, c.patient_id, c.department_id,
+       CAST({S.label_of()} AS INT) AS label,
+       date_diff('microsecond', c.snapshot_hour, o.death_ts) / 3.6e9 AS hours_to_death
+FROM cur c LEFT JOIN cur_out o USING (encounter_id)"""
+
+OUTCOME_MERGE_SQL = """SELECT encounter_id, upper(trim(disposition)) AS disposition,
+       upper(trim(disposition)) = 'EXPIRED' OR death_ts IS NOT NULL AS died, death_ts, recorded_ts,
+       count(*) OVER (PARTITION BY encounter_id) AS n_rows
+FROM outcomes
+QUALIFY row_number() OVER (PARTITION BY encounter_id ORDER BY recorded_ts DESC,
+                           (upper(trim(source)) = 'CORRECTION') DESC, death_ts DESC NULLS LAST) = 1"""
+
+CLEAN_PRESSURE_SQL = f"""WITH {S.CURRENT}
+SELECT encounter_id, snapshot_hour, """ + ", ".join(
+    f"CASE WHEN {S.nth_number(c, i)} > 0 AND {S.nth_number(c, i)} < 700 THEN {S.nth_number(c, i)} END "
+    f"AS {c}_{part}" for c in SF.PRESSURES for i, part in ((1, "sys"), (2, "dia"))) + " FROM cur"
+
+CLEAN_TEMPERATURE_SQL = f"""WITH {S.CURRENT},
+x AS (SELECT encounter_id, snapshot_hour, {S.first_number('temperature')} AS x FROM cur)
+SELECT encounter_id, snapshot_hour,
+       CASE WHEN x > 0 AND x < 50 THEN x * 9 / 5 + 32 WHEN x >= 50 AND x < 130 THEN x END AS temp_f,
+       CASE WHEN x > 0 AND x < 50 THEN x WHEN x >= 50 AND x < 130 THEN (x - 32) * 5 / 9 END AS temp_c
+FROM x"""
+
+CLEAN_WEIGHT_SQL = f"""WITH {S.CURRENT},
+w AS (SELECT encounter_id, snapshot_hour, {S.weight_lb('weight')} AS weight_lb FROM cur)
+SELECT encounter_id, snapshot_hour, weight_lb, weight_lb / 2.204623 AS weight_kg FROM w"""
+
+CLEAN_NUMERIC_SQL = f"""WITH {S.CURRENT}
+SELECT encounter_id, snapshot_hour, """ + ", ".join(
+    f"{S.numeric(c)} AS {c}" for c in SF.NUMERIC) + " FROM cur"
