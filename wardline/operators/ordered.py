@@ -15,8 +15,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Range buckets per group: a bucket holds about 1/1024 of its group.
-BUCKETS = 1024
+# Range buckets per shuffle partition. A bucket is one window partition, so the
+# bucket count follows the cluster's partition setting: a bigger cluster cuts
+# each ordered group into more, smaller window tasks.
+BUCKETS_PER_PARTITION = 4
+MIN_BUCKETS, MAX_BUCKETS = 64, 1 << 16
+
+
+def default_buckets(df: DataFrame) -> int:
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(MIN_BUCKETS, min(MAX_BUCKETS, BUCKETS_PER_PARTITION * parts))
 
 
 def _grouped(df: DataFrame, groups: list[str]) -> tuple[DataFrame, list[str]]:
@@ -25,26 +33,35 @@ def _grouped(df: DataFrame, groups: list[str]) -> tuple[DataFrame, list[str]]:
     return df.withColumn("_all", F.lit(0)), ["_all"]
 
 
-def add_buckets(df: DataFrame, groups: list[str], key: str, buckets: int = BUCKETS) -> DataFrame:
+def add_buckets(df: DataFrame, groups: list[str], key: str, buckets: int | None = None) -> DataFrame:
     """Add ``_b``: a contiguous range bucket of the numeric ``key`` within each group.
 
     Equal keys always share a bucket. Bucket edges are approximate quantiles
-    computed per group, a table of at most groups x buckets values.
+    computed per group, a table of at most groups x buckets values. A row's
+    bucket is the number of edges below its key, found by a binary search of
+    native ``try_element_at`` steps (log2 of the bucket count per row).
     """
+    buckets = buckets or default_buckets(df)
     if buckets <= 1:
         return df.withColumn("_b", F.lit(0))
     probs = [i / buckets for i in range(1, buckets)]
     edges = df.groupBy(*groups).agg(
         F.percentile_approx(F.col(key).cast("double"), probs, max(10_000, 20 * buckets))
         .alias("_edges"))
-    out = df.join(edges, groups, "left")
+    out = df.join(edges, groups, "left").withColumn("_b", F.lit(0))
     k = F.col(key).cast("double")
-    return out.withColumn("_b", F.size(F.filter("_edges", lambda e: e < k))).drop("_edges")
+    step = 1 << (len(probs).bit_length() - 1)
+    while step >= 1:
+        probe = F.col("_b") + F.lit(step)
+        out = out.withColumn("_b", F.when(F.try_element_at("_edges", probe) < k, probe)
+                             .otherwise(F.col("_b")))
+        step >>= 1
+    return out.drop("_edges")
 
 
 def running_totals(df: DataFrame, groups: list[str], order: list, values: dict[str, Column],
                    key: str | None = None, exclusive: bool = False,
-                   buckets: int = BUCKETS) -> DataFrame:
+                   buckets: int | None = None) -> DataFrame:
     """Add running sums of ``values`` (output name -> expression) along ``order`` per group.
 
     ``order`` is a list of ascending sort columns (negate for descending);

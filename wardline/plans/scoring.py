@@ -59,12 +59,14 @@ def train_bundle(spark: SparkSession, base: str, kind: str = "gbt") -> tuple[B.B
         train = lab.filter(F.col("split") == "train")
         fit, feats = KINDS[kind]
         model = fit(train, feats)
-        scored = B.probability(model.transform(lab))
+        scored = B.probability(model.transform(lab)).select(
+            *KEY, "split", "label", "probability").persist(StorageLevel.MEMORY_AND_DISK)
         meta = B.describe(model, scored.filter(F.col("split") == "train"), feats,
                           MODEL_NAME if kind == "gbt" else f"risk24h_{kind}")
         bundle = B.Bundle(model, meta)
         B.save(bundle, bundle_path(spark, base, kind))
         metrics = _small_result(spark, _split_metrics(scored))
+        scored.unpersist()
     finally:
         lab.unpersist()
     return bundle, metrics
@@ -150,12 +152,18 @@ def explained(spark: SparkSession, base: str, bundle: B.Bundle, keep: list[str]
     scored = scored_features(spark, base, bundle, keep)
     extra = (keep or []) + (passthrough or [])
     contrib = TR.contribution_frame(scored, KEY, inputs, leaves,
-                                    passthrough=["probability", *feats, *extra])
+                                    passthrough=["probability", *feats, *extra], top_n=TOP_N)
     names = F.array(*[F.lit(f) for f in feats])
     values = F.array(*[F.col(f).cast("double") for f in feats])
     rows = F.arrays_zip(names.alias("feature"), values.alias("value"),
                         F.col("contributions").alias("contribution"))
-    return contrib.select(*KEY, *extra, "probability", "bias", rows.alias("contributions"))
+    out = contrib.select(*KEY, *extra, "probability", "bias", rows.alias("contributions"), "top_idx")
+    return out.withColumn("top", pick(F.col("contributions"), F.col("top_idx"))).drop("top_idx")
+
+
+def pick(arr: Column, idx: Column) -> Column:
+    """Elements of ``arr`` at the 0-based positions in ``idx``, in that order."""
+    return F.transform(idx, lambda i: F.element_at(arr, i + 1))
 
 
 def tree_contributions(spark: SparkSession, base: str) -> DataFrame:
@@ -179,21 +187,15 @@ def contribution_percent(spark: SparkSession, base: str) -> DataFrame:
     return e.select(*KEY, "probability", percent_of_total(F.col("contributions")).alias("percent"))
 
 
-def top_features(contribs: Column, n: int = TOP_N) -> Column:
-    """The ``n`` entries with the largest |contribution|, then listed by signed value, largest first."""
-    by_size = F.array_sort(contribs, lambda a, b: F.when(
-        F.abs(a["contribution"]) > F.abs(b["contribution"]), -1).when(
-        F.abs(a["contribution"]) < F.abs(b["contribution"]), 1).otherwise(
-        F.when(a["feature"] < b["feature"], -1).when(a["feature"] > b["feature"], 1).otherwise(0)))
-    top = F.slice(by_size, 1, n)
-    return F.array_sort(top, lambda a, b: F.when(a["contribution"] > b["contribution"], -1)
-                        .when(a["contribution"] < b["contribution"], 1).otherwise(0))
+def top_features(top: Column, n: int = TOP_N) -> Column:
+    """The first ``n`` of the precomputed top entries (largest |contribution|, by signed value)."""
+    return F.slice(top, 1, n)
 
 
 def top_contributions(spark: SparkSession, base: str, n: int = TOP_N) -> DataFrame:
     """Each scored snapshot's five largest contributions, one row per (snapshot, place)."""
     e = explained(spark, base, fitted(spark, base))
-    return e.select(*KEY, "probability", F.posexplode(top_features(F.col("contributions"), n))) \
+    return e.select(*KEY, "probability", F.posexplode(top_features(F.col("top"), n))) \
         .select(*KEY, "probability", (F.col("pos") + 1).cast("int").alias("place"),
                 "col.feature", "col.value", "col.contribution")
 
@@ -231,7 +233,7 @@ def standard_output(spark: SparkSession, base: str, prediction_date: str | None
     when = (F.lit(prediction_date).cast("timestamp") if prediction_date
             else F.current_timestamp())
     return e.select(*KEY, F.bround("probability", 3).alias("prediction"),
-                    _context(top_features(F.col("contributions"))).alias("context"),
+                    _context(F.col("top")).alias("context"),
                     rank_of(F.col("probability"), b.meta["rank_edges"]).alias("rank"),
                     when.alias("prediction_date"), F.lit(b.name).alias("model_name"),
                     F.lit(b.meta["created"]).cast("timestamp").alias("model_init_date"))
@@ -248,7 +250,7 @@ def score_narrative(spark: SparkSession, base: str) -> DataFrame:
         "Risk score %.3f, rank %d of 100; population mean %.3f, z-score %s. Main factors: %s.",
         F.col("probability"), rank, F.lit(mean),
         F.coalesce(F.format_number(z, 3), F.lit("undefined")),
-        _context(top_features(F.col("contributions"))))
+        _context(F.col("top")))
     return e.select(*KEY, "probability", rank.alias("rank"), z.alias("z_score"),
                     text.alias("narrative"))
 
@@ -269,17 +271,17 @@ def risk_score_batch(spark: SparkSession, base: str, n: int = TOP_N) -> DataFram
     feats = b.features
     contrib = TR.contribution_frame(
         scored, KEY, [B.input_name(f) for f in feats], leaves,
-        passthrough=["patient_id", "department_id", "probability", "_display"])
+        passthrough=["patient_id", "department_id", "probability", "_display"], top_n=n)
     names = F.array(*[F.lit(f) for f in feats])
     rows = F.arrays_zip(names.alias("feature"), F.col("contributions").alias("contribution"))
     pct = percent_of_total(rows)
-    top = top_features(rows, n)
     source = F.create_map(*[F.lit(x) for kv in DISPLAY_SOURCE.items() for x in kv])
-    share = F.map_from_entries(F.transform(pct, lambda s: F.struct(s["feature"], s["percent"])))
-    shown_top = F.transform(top, lambda s: F.struct(
-        s["feature"].alias("feature"), F.element_at(share, s["feature"]).alias("percent"),
-        F.coalesce(F.try_element_at(F.col("_display"), s["feature"]),
-                   F.try_element_at(F.col("_display"), F.try_element_at(source, s["feature"])),
+    shown_top = F.transform("top_idx", lambda i: F.struct(
+        F.element_at(names, i + 1).alias("feature"),
+        F.element_at(pct, i + 1)["percent"].alias("percent"),
+        F.coalesce(F.try_element_at(F.col("_display"), F.element_at(names, i + 1)),
+                   F.try_element_at(F.col("_display"),
+                                    F.try_element_at(source, F.element_at(names, i + 1))),
                    F.lit("derived")).alias("display")))
     dept = read_table(spark, base, "departments").select("department_id", "department_name",
                                                          "unit_type")
