@@ -48,15 +48,27 @@ def add_buckets(df: DataFrame, groups: list[str], key: str, buckets: int | None
     edges = df.groupBy(*groups).agg(
         F.percentile_approx(F.col(key).cast("double"), probs, max(10_000, 20 * buckets))
         .alias("_edges"))
-    out = df.join(edges, groups, "left").withColumn("_b", F.lit(0))
-    k = F.col(key).cast("double")
-    step = 1 << (len(probs).bit_length() - 1)
+    out = df.join(edges, groups, "left")
+    out = count_below(out, "_edges", F.col(key).cast("double"), len(probs), "_b")
+    return out.drop("_edges")
+
+
+def count_below(df: DataFrame, edges: str, x: Column, size: int, name: str,
+                inclusive: bool = False) -> DataFrame:
+    """Add ``name``: how many entries of the sorted array ``edges`` are < x (<= x if inclusive).
+
+    A binary search of native ``try_element_at`` steps, log2(size) per row;
+    ``size`` bounds the array length.
+    """
+    out = df.withColumn(name, F.lit(0))
+    step = 1 << max(size, 1).bit_length() - 1
     while step >= 1:
-        probe = F.col("_b") + F.lit(step)
-        out = out.withColumn("_b", F.when(F.try_element_at("_edges", probe) < k, probe)
-                             .otherwise(F.col("_b")))
+        probe = F.col(name) + F.lit(step)
+        e = F.try_element_at(edges, probe)
+        hit = (e <= x) if inclusive else (e < x)
+        out = out.withColumn(name, F.when(hit, probe).otherwise(F.col(name)))
         step >>= 1
-    return out.drop("_edges")
+    return out
 
 
 def running_totals(df: DataFrame, groups: list[str], order: list, values: dict[str, Column],
