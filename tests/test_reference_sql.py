@@ -43,6 +43,12 @@ CASES = [
     ("clean_weight", SN.clean_weight, SN.CLEAN_WEIGHT_SQL),
     ("clean_numeric", SN.clean_numeric, SN.CLEAN_NUMERIC_SQL),
     ("fit_baseline", SC.fit_baseline, SC.FIT_BASELINE_SQL),
+    ("category_whitelist", SN.category_whitelist, SN.CATEGORY_WHITELIST_SQL),
+    ("boolean_convert", SN.boolean_convert, SN.BOOLEAN_CONVERT_SQL),
+    ("trailing_extrema", SN.trailing_extrema, SN.TRAILING_EXTREMA_SQL),
+    ("lag_windows", SN.lag_windows, SN.LAG_WINDOWS_SQL),
+    ("entity_performance", EV.entity_performance, EV.ENTITY_PERFORMANCE_SQL),
+    ("class_report", EV.class_report, EV.CLASS_REPORT_SQL),
 ]
 
 

@@ -462,3 +462,39 @@ SELECT model_name, cutoff, {S.ratio('tp + tn', 'n_obs')} AS acc,
          / sqrt(CAST(tp + fp AS DOUBLE) * (tp + fn) * (tn + fp) * (tn + fn)) END AS mcc,
        tp + fp AS n_pred_pos
 FROM cm"""
+
+ENTITY_PERFORMANCE_SQL = f"""WITH {S.SCORED},
+e AS (SELECT model_name, encounter_id, max(label) AS label, avg(score) AS score
+      FROM s GROUP BY model_name, encounter_id),
+r AS (SELECT model_name, label, score,
+             rank() OVER (PARTITION BY model_name ORDER BY score)
+             + (count(*) OVER (PARTITION BY model_name, score) - 1) / 2.0 AS avg_rank FROM e)
+SELECT model_name, count(*) AS n_entities, CAST(sum(label) AS BIGINT) AS n_positive,
+  CASE WHEN sum(label) > 0 AND sum(1 - label) > 0 THEN
+    (sum(CASE WHEN label = 1 THEN avg_rank END) - sum(label) * (sum(label) + 1) / 2.0)
+    / (sum(label) * sum(1 - label)) END AS auc,
+  count(*) FILTER (WHERE score > 0.2 AND label = 1) AS tp,
+  count(*) FILTER (WHERE score > 0.2 AND label = 0) AS fp,
+  count(*) FILTER (WHERE score <= 0.2 AND label = 0) AS tn,
+  count(*) FILTER (WHERE score <= 0.2 AND label = 1) AS fn
+FROM r GROUP BY model_name"""
+
+
+def _class_rows_sql(name: str, t: str, fpos: str, fneg: str) -> str:
+    p = S.ratio(t, f"{t} + {fpos}", "0.0")
+    r = S.ratio(t, f"{t} + {fneg}", "0.0")
+    return (f"SELECT model_name, '{name}' AS class, {p} AS precision, {r} AS recall, "
+            f"CASE WHEN ({p}) + ({r}) = 0 THEN 0.0 ELSE 2 * ({p}) * ({r}) / (({p}) + ({r})) END AS f1, "
+            f"{t} + {fneg} AS support FROM cm")
+
+
+CLASS_REPORT_SQL = f"""WITH {S.SCORED}, cm AS ({S.confusion()}),
+per AS ({_class_rows_sql('0', 'tn', 'fn', 'fp')} UNION ALL {_class_rows_sql('1', 'tp', 'fp', 'fn')})
+SELECT * FROM per
+UNION ALL SELECT model_name, 'macro avg', avg(precision), avg(recall), avg(f1), sum(support)
+          FROM per GROUP BY model_name
+UNION ALL SELECT model_name, 'weighted avg',
+          CASE WHEN sum(support) = 0 THEN 0.0 ELSE sum(precision * support) / sum(support) END,
+          CASE WHEN sum(support) = 0 THEN 0.0 ELSE sum(recall * support) / sum(support) END,
+          CASE WHEN sum(support) = 0 THEN 0.0 ELSE sum(f1 * support) / sum(support) END,
+          sum(support) FROM per GROUP BY model_name"""

@@ -243,3 +243,42 @@ SELECT encounter_id, snapshot_hour, weight_lb, weight_lb / 2.204623 AS weight_kg
 CLEAN_NUMERIC_SQL = f"""WITH {S.CURRENT}
 SELECT encounter_id, snapshot_hour, """ + ", ".join(
     f"{S.numeric(c)} AS {c}" for c in SF.NUMERIC) + " FROM cur"
+
+CATEGORY_WHITELIST_SQL = f"""WITH {S.CURRENT}
+SELECT encounter_id, snapshot_hour,
+  CASE WHEN upper(avpu) IN ('ALERT', 'RESPONSIVE TO VOICE', 'RESPONSIVE TO PAIN', 'UNRESPONSIVE')
+       THEN upper(avpu) END AS avpu,
+  CAST(CASE upper(avpu) WHEN 'ALERT' THEN 1 WHEN 'RESPONSIVE TO VOICE' THEN 2
+       WHEN 'RESPONSIVE TO PAIN' THEN 3 WHEN 'UNRESPONSIVE' THEN 4 END AS INT) AS avpu_code,
+  CASE WHEN upper(iv_device_wdl) IN ('WDL EXCEPT (SEE ASSESSMENT)', 'WDL') THEN upper(iv_device_wdl) END
+    AS iv_device_wdl,
+  CAST(CASE upper(iv_device_wdl) WHEN 'WDL EXCEPT (SEE ASSESSMENT)' THEN 1 WHEN 'WDL' THEN 2 END AS INT)
+    AS iv_device_code
+FROM cur"""
+
+BOOLEAN_CONVERT_SQL = f"""WITH {S.CURRENT}
+SELECT encounter_id, snapshot_hour,
+  coalesce(lower(trim(icu_flag)) IN ('1', 'true', 't', 'yes', 'y'), false) AS in_icu,
+  coalesce(trim(sex) = '2', false) AS female
+FROM cur"""
+
+TRAILING_EXTREMA_SQL = f"""WITH {S.CURRENT},
+v AS (SELECT encounter_id, snapshot_hour, epoch_us(snapshot_hour) AS t,
+             {S.numeric('pulse')} AS hr, {S.numeric('respirations')} AS rr,
+             {S.temp_f('temperature')} AS temp, {S.numeric('wbc')} AS wbc FROM cur)
+SELECT encounter_id, snapshot_hour, """ + ",\n  ".join(
+    f"{agg}({sig}) OVER (PARTITION BY encounter_id ORDER BY t "
+    f"RANGE BETWEEN {h * 3_600_000_000 - 1} PRECEDING AND CURRENT ROW) AS {agg}_{sig}_{h}h"
+    for agg in ("min", "max") for sig in ("hr", "rr", "temp", "wbc") for h in SF.SPANS) + """
+FROM v"""
+
+LAG_WINDOWS_SQL = f"""WITH {S.CURRENT},
+v AS (SELECT encounter_id, snapshot_hour, {S.numeric('pulse')} AS pulse FROM cur),
+w AS (SELECT encounter_id, snapshot_hour,
+             lag(pulse, 2) OVER o AS p2, lag(pulse, 1) OVER o AS p1, pulse,
+             lead(pulse, 1) OVER o AS n1,
+             row_number() OVER o AS rn, count(*) OVER (PARTITION BY encounter_id) AS cnt
+      FROM v WINDOW o AS (PARTITION BY encounter_id ORDER BY snapshot_hour))
+SELECT encounter_id, snapshot_hour, [p2, p1] AS past, [pulse, n1] AS ahead FROM w
+WHERE rn > 2 AND rn < cnt AND p2 IS NOT NULL AND p1 IS NOT NULL AND pulse IS NOT NULL
+  AND n1 IS NOT NULL"""
