@@ -7,6 +7,7 @@ import pytest
 from tests.oracle import assert_same, duck
 from wardline.plans import evaluation as EV
 from wardline.plans import features as FE
+from wardline.plans import lookups as LK
 from wardline.plans import scoring as SC
 from wardline.plans import snapshots as SN
 
@@ -49,6 +50,13 @@ CASES = [
     ("lag_windows", SN.lag_windows, SN.LAG_WINDOWS_SQL),
     ("entity_performance", EV.entity_performance, EV.ENTITY_PERFORMANCE_SQL),
     ("class_report", EV.class_report, EV.CLASS_REPORT_SQL),
+    ("missing_replace", SN.missing_replace, SN.MISSING_REPLACE_SQL),
+    ("display_values", SN.display_values, SN.DISPLAY_VALUES_SQL),
+    ("geo_by_zip", LK.geo_by_zip, LK.GEO_BY_ZIP_SQL),
+    ("code_to_label", LK.code_to_label, LK.CODE_TO_LABEL_SQL),
+    ("score_density", EV.score_density, EV.SCORE_DENSITY_SQL),
+    ("split_performance", EV.split_performance, EV.SPLIT_PERFORMANCE_SQL),
+    ("group_performance", EV.group_performance, EV.GROUP_PERFORMANCE_SQL),
 ]
 
 

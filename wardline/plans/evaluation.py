@@ -498,3 +498,48 @@ UNION ALL SELECT model_name, 'weighted avg',
           CASE WHEN sum(support) = 0 THEN 0.0 ELSE sum(recall * support) / sum(support) END,
           CASE WHEN sum(support) = 0 THEN 0.0 ELSE sum(f1 * support) / sum(support) END,
           sum(support) FROM per GROUP BY model_name"""
+
+SCORE_DENSITY_SQL = f"""WITH {S.SCORED},
+st AS (SELECT model_name, avg(score) AS mean_score, avg(label) AS prevalence FROM s GROUP BY model_name),
+g AS (SELECT CAST(i AS DOUBLE) / 100 AS x FROM range(0, 101) t(i))
+SELECT s.model_name, x, avg(exp(-((x - score) / 0.05) * ((x - score) / 0.05) / 2) / (0.05 * sqrt(2 * pi())))
+       AS density, any_value(mean_score) AS mean_score, any_value(prevalence) AS prevalence
+FROM s CROSS JOIN g JOIN st USING (model_name) GROUP BY s.model_name, x"""
+
+# The reference model's scored set with its split, and the accuracy-optimal training cutoff.
+_TRAIN_CUTOFF = f"""{S.SCORED},
+r AS (SELECT *, CASE WHEN snapshot_hour < TIMESTAMP '{TRAIN_END}' THEN 'train' ELSE 'test' END AS split
+      FROM s WHERE model_name = '{REFERENCE_MODEL}'),
+b AS (SELECT min(score) AS lo, max(score) AS hi FROM r WHERE split = 'train'),
+g AS (SELECT cutoff FROM b, (SELECT CAST(0.01 AS DOUBLE) + CAST(0.01 AS DOUBLE) * i AS cutoff
+                            FROM range(0, 100) t(i))
+      WHERE cutoff >= greatest(lo, 0.01) AND cutoff < least(hi, 0.99)),
+acc AS (SELECT cutoff, avg(CASE WHEN (score > cutoff) = (label = 1) THEN 1.0 ELSE 0.0 END) AS acc
+        FROM g, r WHERE split = 'train' GROUP BY cutoff),
+cut AS (SELECT cutoff FROM acc ORDER BY acc DESC, cutoff LIMIT 1)"""
+
+SPLIT_PERFORMANCE_SQL = f"""WITH {_TRAIN_CUTOFF},
+s2 AS (SELECT r.*, cut.cutoff FROM r, cut),
+cm AS (SELECT split, any_value(cutoff) AS cutoff, count(*) AS n_obs,
+              count(*) FILTER (WHERE score > cutoff AND label = 1) AS tp,
+              count(*) FILTER (WHERE score > cutoff AND label = 0) AS fp,
+              count(*) FILTER (WHERE score <= cutoff AND label = 0) AS tn,
+              count(*) FILTER (WHERE score <= cutoff AND label = 1) AS fn FROM s2 GROUP BY split),
+a AS ({S.auc('split').replace('FROM s)', 'FROM r)')})
+SELECT split, cutoff, n_obs, a.auc, tp, fp, tn, fn, {S.ratio('tp', 'tp + fn')} AS tpr,
+       {S.ratio('tn', 'tn + fp')} AS tnr, {S.ratio('tp', 'tp + fp')} AS ppv,
+       {S.ratio('tp + tn', 'n_obs')} AS acc
+FROM cm JOIN a USING (split)"""
+
+GROUP_PERFORMANCE_SQL = f"""WITH {S.CURRENT}, {_TRAIN_CUTOFF},
+c AS (SELECT r.*, d.unit_type AS cohort, cut.cutoff FROM r
+      JOIN cur USING (encounter_id, snapshot_hour) JOIN departments d ON cur.department_id = d.department_id,
+      cut),
+cm AS (SELECT cohort, any_value(cutoff) AS cutoff, count(*) AS n_obs, avg(label) AS prevalence,
+              count(*) FILTER (WHERE score > cutoff AND label = 1) AS tp,
+              count(*) FILTER (WHERE score > cutoff AND label = 0) AS fp,
+              count(*) FILTER (WHERE score <= cutoff AND label = 1) AS fn FROM c GROUP BY cohort),
+a AS ({S.auc('cohort').replace('FROM s)', 'FROM c)')})
+SELECT cohort, cutoff, n_obs, prevalence, a.auc, {S.ratio('tp', 'tp + fn')} AS tpr,
+       {S.ratio('tp', 'tp + fp')} AS ppv
+FROM cm JOIN a USING (cohort)"""

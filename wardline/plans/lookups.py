@@ -135,3 +135,18 @@ def text_concat(spark: SparkSession, base: str) -> DataFrame:
     e = read_table(spark, base, "encounters")
     return e.select("encounter_id", F.concat(F.coalesce("patient_class", F.lit("")), F.lit(KEY_SEP),
                                              F.coalesce("age_at_admission", F.lit(""))).alias("doc"))
+
+
+# Reference SQL (DuckDB) restating the lookups above over the raw tables.
+GEO_BY_ZIP_SQL = """WITH p AS (
+  SELECT patient_id, CASE WHEN regexp_matches(trim(home_location), '^[0-9]{5}(-[0-9]{4})?$')
+                          THEN CAST(substr(trim(home_location), 1, 5) AS INT) END AS zip
+  FROM patients)
+SELECT patient_id, p.zip, z.latitude, z.longitude
+FROM p LEFT JOIN zip_locations z ON p.zip = z.zip"""
+
+CODE_TO_LABEL_SQL = """WITH o AS (
+  SELECT med_order_id, TRY_CAST(nullif(regexp_extract(coalesce(pharm_class, ''), '([0-9]+)', 1), '') AS INT)
+         AS code FROM med_orders)
+SELECT med_order_id, o.code, coalesce(d.label, '') AS label
+FROM o LEFT JOIN drug_classes d ON o.code = d.code"""

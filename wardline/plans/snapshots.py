@@ -282,3 +282,24 @@ w AS (SELECT encounter_id, snapshot_hour,
 SELECT encounter_id, snapshot_hour, [p2, p1] AS past, [pulse, n1] AS ahead FROM w
 WHERE rn > 2 AND rn < cnt AND p2 IS NOT NULL AND p1 IS NOT NULL AND pulse IS NOT NULL
   AND n1 IS NOT NULL"""
+
+MISSING_REPLACE_SQL = f"""WITH {S.CURRENT},
+cells AS (""" + "\n  UNION ALL ".join(
+    f"SELECT encounter_id, snapshot_hour, '{c}' AS column_name, {c} AS v FROM cur" for c in MEASUREMENTS) + """)
+SELECT encounter_id, snapshot_hour, column_name, 'unspecified' AS default_value, 'warn' AS level
+FROM cells WHERE v IS NULL OR trim(v) = '' OR trim(v) = '{}'"""
+
+
+def _shown_sql(v: str) -> str:
+    return f"CASE WHEN {v} IS NULL OR trim({v}) = '' OR trim({v}) = '{{}}' THEN 'unspecified' ELSE trim({v}) END"
+
+
+DISPLAY_VALUES_SQL = f"""WITH {S.CURRENT},
+bp AS (SELECT *, regexp_extract_all(coalesce(blood_pressure, ''), '(\\d+(?:\\.\\d+)?)', 1) AS nums FROM cur)
+SELECT encounter_id, snapshot_hour, 'blood_pressure_sys' AS feature, {_shown_sql('nums[1]')} AS display FROM bp
+UNION ALL SELECT encounter_id, snapshot_hour, 'blood_pressure_dia', {_shown_sql('nums[2]')} FROM bp
+""" + "\n".join(
+    f"UNION ALL SELECT encounter_id, snapshot_hour, '{c}', "
+    + (f"CASE {_shown_sql(c)} WHEN '2' THEN 'female' WHEN '1' THEN 'male' ELSE {_shown_sql(c)} END"
+       if c == "sex" else _shown_sql(c)) + " FROM cur"
+    for c in MEASUREMENTS if c != "blood_pressure")
