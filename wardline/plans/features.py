@@ -14,6 +14,7 @@ from wardline.operators import snapshot_features as SF
 from wardline.operators.ordered import row_index
 from wardline.plans import sqlparts as S
 from wardline.session import output_path
+from wardline.sources import store
 from wardline.sources.tables import read_table
 
 KEY = C.SNAPSHOT_KEY
@@ -236,9 +237,7 @@ def cluster_kmeans(spark: SparkSession, base: str, k: int = 4, seed: int = 5,
     from pyspark.ml.feature import VectorAssembler
 
     cols = SF.VITALS
-    path = output_path(spark, "kmeans_input", base)
-    standardized_vitals(spark, base).write.mode("overwrite").parquet(path)
-    z = spark.read.parquet(path)
+    z = store.publish(standardized_vitals(spark, base), output_path(spark, "kmeans_input", base))
     va = VectorAssembler(inputCols=cols, outputCol="_v")
     model = KMeans(k=k, seed=seed, featuresCol="_v", maxIter=50).fit(va.transform(z))
     centres = [list(map(float, c)) for c in model.clusterCenters()]

@@ -113,9 +113,7 @@ def note_features(spark: SparkSession, base: str) -> DataFrame:
         temperature_column(t).alias("temp_f"), symptom_columns(t)["fever"].alias("fever"),
         onset_bucket.alias("onset_bucket"), risk_columns(t)["smokes"].alias("smokes"),
         incomplete.alias("incomplete"))
-    path = output_path(spark, "note_features", base)
-    store.write_table(out, path)
-    return spark.read.parquet(path)
+    return store.publish(out, output_path(spark, "note_features", base))
 
 
 def tokens(spark: SparkSession, base: str) -> DataFrame:

@@ -290,9 +290,7 @@ def risk_score_batch(spark: SparkSession, base: str, n: int = TOP_N) -> DataFram
         F.lit(b.name).alias("model_name"), "probability",
         rank_of(F.col("probability"), b.meta["rank_edges"]).alias("rank"),
         shown_top.alias("top_features"))
-    path = output_path(spark, "risk_scores", base)
-    store.write_table(out, path, sort_by=KEY)
-    return spark.read.parquet(path)
+    return store.publish(out, output_path(spark, "risk_scores", base), sort_by=KEY)
 
 
 # Reference SQL (DuckDB) for the constant baseline over the raw tables.

@@ -26,13 +26,13 @@ def snapshot_ingest(spark: SparkSession, base: str) -> DataFrame:
     """Collapse resends and corrections into the current snapshots table and write it.
 
     The table keeps every raw column of the kept row plus ``n_versions`` and
-    ``n_rows``; it is overwritten whole, so a rerun after a stop yields the same
-    table. Returns the key, ids and counts read back from the written table.
+    ``n_rows``. Each run writes a new complete version of the table, so a
+    rerun after a stop yields the same table and never a partial one. Returns
+    the key, ids and counts read back from the written version.
     """
     table = C.snapshot_versions(read_table(spark, base, "snapshots"))
-    path = output_path(spark, "current_snapshots", base)
-    store.write_table(table, path, sort_by=KEY)
-    return (spark.read.parquet(path)
+    written = store.publish(table, output_path(spark, "current_snapshots", base), sort_by=KEY)
+    return (written
             .select(*KEY, "snapshot_id", "patient_id", "department_id", "received_ts",
                     "n_versions", "n_rows"))
 
@@ -62,9 +62,7 @@ def snapshot_quarantine(spark: SparkSession, base: str) -> DataFrame:
     """
     cur = current(spark, base, by_encounter=False)
     issues = quarantine_issues(cur)
-    issues_path = output_path(spark, "snapshot_issues", base)
-    store.write_table(issues, issues_path)
-    issues = spark.read.parquet(issues_path)
+    issues = store.publish(issues, output_path(spark, "snapshot_issues", base))
     accepted = cur.join(issues.select(*KEY).distinct(), KEY, "left_anti")
     store.write_table(accepted, output_path(spark, "accepted_snapshots", base), sort_by=KEY)
     return issues
@@ -160,9 +158,7 @@ def lag_windows(spark: SparkSession, base: str) -> DataFrame:
 def snapshot_features(spark: SparkSession, base: str) -> DataFrame:
     """The typed model feature table of current snapshots, written and read back."""
     table = SF.feature_table(current(spark, base, True))
-    path = output_path(spark, "snapshot_features", base)
-    store.write_table(table, path, sort_by=KEY)
-    return spark.read.parquet(path)
+    return store.publish(table, output_path(spark, "snapshot_features", base), sort_by=KEY)
 
 
 def labelled(spark: SparkSession, base: str, cur: DataFrame | None = None) -> DataFrame:
@@ -174,9 +170,7 @@ def labelled_snapshots(spark: SparkSession, base: str) -> DataFrame:
     """Every current snapshot with its 24-hour death label, written as a table."""
     out = labelled(spark, base).select(*KEY, "patient_id", "department_id", "label",
                                        "hours_to_death")
-    path = output_path(spark, "labelled_snapshots", base)
-    store.write_table(out, path, sort_by=KEY)
-    return spark.read.parquet(path)
+    return store.publish(out, output_path(spark, "labelled_snapshots", base), sort_by=KEY)
 
 
 def outcome_merge(spark: SparkSession, base: str) -> DataFrame:

@@ -46,3 +46,17 @@ def write_version(df: DataFrame, path: str) -> str:
     target = f"{path.rstrip('/')}/v={n:06d}"
     df.write.mode("overwrite").parquet(target)
     return target
+
+
+def publish(df: DataFrame, path: str, sort_by: list[str] | None = None) -> DataFrame:
+    """Write ``df`` as the next complete version under ``path`` and return that version.
+
+    A DataFrame returned by an earlier run keeps reading its own version, so
+    rerunning a job never pulls files from under a reader; readers that want
+    the newest table use ``latest_version``. Old versions stay until a
+    retention policy removes them.
+    """
+    if sort_by:
+        df = df.sortWithinPartitions(*sort_by)
+    target = write_version(df, path)
+    return df.sparkSession.read.parquet(target)
