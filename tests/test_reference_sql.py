@@ -57,6 +57,9 @@ CASES = [
     ("score_density", EV.score_density, EV.SCORE_DENSITY_SQL),
     ("split_performance", EV.split_performance, EV.SPLIT_PERFORMANCE_SQL),
     ("group_performance", EV.group_performance, EV.GROUP_PERFORMANCE_SQL),
+    ("geo_by_state", LK.geo_by_state, LK.GEO_BY_STATE_SQL),
+    ("composite_key", LK.composite_key, LK.COMPOSITE_KEY_SQL),
+    ("text_concat", LK.text_concat, LK.TEXT_CONCAT_SQL),
 ]
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wardline.operators import current as C
 from wardline.operators import lookup as L
+from wardline.plans import sqlparts as S
 from wardline.sources import payload
 from wardline.sources.tables import read_table
 
@@ -150,3 +151,29 @@ CODE_TO_LABEL_SQL = """WITH o AS (
          AS code FROM med_orders)
 SELECT med_order_id, o.code, coalesce(d.label, '') AS label
 FROM o LEFT JOIN drug_classes d ON o.code = d.code"""
+
+
+def _norm_sql(col: str) -> str:
+    """Lower-cased, every non-alphanumeric character a space, spaces collapsed, trimmed."""
+    return (f"trim(regexp_replace(regexp_replace(lower({col}), '[^\\p{{L}}\\p{{Nd}}]', ' ', 'g'), "
+            f"'\\s+', ' ', 'g'))")
+
+
+GEO_BY_STATE_SQL = f"""WITH st AS (
+  SELECT state_code, any_value(state_name) AS state_name, avg(latitude) AS lat, avg(longitude) AS lon
+  FROM zip_locations GROUP BY state_code),
+keys AS (SELECT {_norm_sql('state_code')} AS k, state_code, lat, lon FROM st
+         UNION SELECT {_norm_sql('state_name')}, state_code, lat, lon FROM st)
+SELECT p.patient_id, k.state_code, k.lat AS latitude, k.lon AS longitude
+FROM patients p LEFT JOIN keys k ON {_norm_sql('p.home_location')} = k.k"""
+
+COMPOSITE_KEY_SQL = f"""WITH {S.CURRENT},
+k AS (SELECT CAST(patient_id AS VARCHAR) || ' : ' || CAST(encounter_id AS VARCHAR) || ' : '
+             || strftime(snapshot_hour, '%Y-%m-%d %H:%M:%S') AS key FROM cur)
+SELECT key, TRY_CAST(string_split(key, ' : ')[1] AS BIGINT) AS patient_id,
+       TRY_CAST(string_split(key, ' : ')[2] AS BIGINT) AS encounter_id,
+       TRY_CAST(string_split(key, ' : ')[3] AS TIMESTAMP) AS snapshot_hour, false AS collision
+FROM k"""
+
+TEXT_CONCAT_SQL = """SELECT encounter_id, coalesce(patient_class, '') || ' : ' || coalesce(age_at_admission, '') AS doc
+FROM encounters"""
