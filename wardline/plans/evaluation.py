@@ -15,7 +15,8 @@ from wardline.sources.tables import read_table
 MODEL = ["model_name"]
 CUTOFF = 0.2
 TRAIN_END = "2026-09-01 00:00:00"
-REFERENCE_MODEL = "risk24h_v3"
+# The deployed model version that split, cohort and rank evaluations use.
+BASE_MODEL = "risk24h_v3"
 
 
 def scored(spark: SparkSession, base: str) -> DataFrame:
@@ -80,9 +81,9 @@ def optimum_cutoff(spark: SparkSession, base: str) -> DataFrame:
     return metrics_at_cutoff(s, MT.optimum_cutoff(s, MODEL, "acc"), MODEL)
 
 
-def reference_scores(spark: SparkSession, base: str) -> DataFrame:
-    """Labelled stored scores of the reference model version, with train/test split."""
-    return with_split(scored(spark, base).filter(F.col("model_name") == REFERENCE_MODEL))
+def base_model_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Labelled stored scores of the base model version (v3), with train/test split."""
+    return with_split(scored(spark, base).filter(F.col("model_name") == BASE_MODEL))
 
 
 def training_cutoff(s: DataFrame, cutoff: float | None = None) -> DataFrame:
@@ -94,7 +95,7 @@ def training_cutoff(s: DataFrame, cutoff: float | None = None) -> DataFrame:
 
 def split_performance(spark: SparkSession, base: str, cutoff: float | None = None) -> DataFrame:
     """Cutoff chosen on the training months (or given), then metrics per split."""
-    s = reference_scores(spark, base)
+    s = base_model_scores(spark, base)
     s = attach_one_row(s, training_cutoff(s, cutoff))
     cm = MT.confusion(s, ["split", "cutoff"], F.col("cutoff"))
     a = MT.auc(s, ["split"]).select("split", "auc")
@@ -110,7 +111,7 @@ def group_performance(spark: SparkSession, base: str, cutoff: float | None = Non
     Cohorts come from the current snapshot's department. Departments are a fixed
     40-row dimension, so they are broadcast.
     """
-    s = reference_scores(spark, base)
+    s = base_model_scores(spark, base)
     cut = training_cutoff(s, cutoff)
     cur = C.current_snapshots(read_table(spark, base, "snapshots"), by_encounter=False) \
         .select(*C.SNAPSHOT_KEY, "department_id")
@@ -318,7 +319,7 @@ def quantile_rank(spark: SparkSession, base: str, n: int = 100) -> DataFrame:
     Edges are exact k/n quantiles of the fit month; a rank counts the interior
     edges at or below the score (with a small tolerance), so ties share a rank.
     """
-    s = valid_scores(spark, base).filter(F.col("model_name") == REFERENCE_MODEL)
+    s = valid_scores(spark, base).filter(F.col("model_name") == BASE_MODEL)
     fit = s.filter((F.col("snapshot_hour") >= F.lit("2026-01-01").cast("timestamp_ntz"))
                    & (F.col("snapshot_hour") < F.lit("2026-02-01").cast("timestamp_ntz")))
     edges = exact_quantiles(fit, [], "score", [k / n for k in range(n + 1)], "edges") \
@@ -506,10 +507,10 @@ SELECT s.model_name, x, avg(exp(-((x - score) / 0.05) * ((x - score) / 0.05) / 2
        AS density, any_value(mean_score) AS mean_score, any_value(prevalence) AS prevalence
 FROM s CROSS JOIN g JOIN st USING (model_name) GROUP BY s.model_name, x"""
 
-# The reference model's scored set with its split, and the accuracy-optimal training cutoff.
+# The base model's scored set with its split, and the accuracy-optimal training cutoff.
 _TRAIN_CUTOFF = f"""{S.SCORED},
 r AS (SELECT *, CASE WHEN snapshot_hour < TIMESTAMP '{TRAIN_END}' THEN 'train' ELSE 'test' END AS split
-      FROM s WHERE model_name = '{REFERENCE_MODEL}'),
+      FROM s WHERE model_name = '{BASE_MODEL}'),
 b AS (SELECT min(score) AS lo, max(score) AS hi FROM r WHERE split = 'train'),
 g AS (SELECT cutoff FROM b, (SELECT CAST(0.01 AS DOUBLE) + CAST(0.01 AS DOUBLE) * i AS cutoff
                             FROM range(0, 100) t(i))

@@ -49,11 +49,11 @@ def align_regular(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
         "_len", F.when(F.col("cell").isNull(), 0).otherwise(F.size(steps("cell"))))
     req = reg.groupBy("request_id").agg(F.max("_len").alias("series_length"))
     ent = reg.groupBy("request_id", "entity").agg(F.min("_len").alias("_min"), F.max("_len").alias("_max"))
-    judged = ent.join(req, "request_id").withColumn(
+    checked = ent.join(req, "request_id").withColumn(
         "_keep", (F.col("_min") == F.col("series_length")) & (F.col("_max") == F.col("series_length"))
         & (F.col("series_length") > 0))
-    keep = judged.filter("_keep").select("request_id", "entity", "series_length")
-    dropped = judged.filter(~F.col("_keep")).select(
+    keep = checked.filter("_keep").select("request_id", "entity", "series_length")
+    dropped = checked.filter(~F.col("_keep")).select(
         "request_id", "entity", F.col("_min").alias("shortest"), "series_length")
     rows = unpack_regular(reg.join(keep, ["request_id", "entity"], "left_semi")).join(
         keep, ["request_id", "entity"])
