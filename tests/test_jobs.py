@@ -74,3 +74,26 @@ def test_stream_answers_equal_batch_answers(spark, small_dir):
 def test_bundle_round_trip_is_exact(spark, small_dir):
     rows = serving.bundle_roundtrip(spark, small_dir, kinds=("gbt",)).collect()
     assert rows[0]["max_abs_diff"] == 0.0 and rows[0]["warning"] is None
+
+
+def test_population_stability_matches_numpy(spark):
+    import datetime as dt
+
+    from wardline.plans import monitoring
+
+    rng = np.random.default_rng(8)
+    train = rng.normal(0, 1, 400)
+    later = rng.normal(0.5, 1, 300)
+    rows = ([("f", dt.date(2026, 3, 1), float(v)) for v in train]
+            + [("f", dt.date(2026, 10, 1), float(v)) for v in later])
+    df = spark.createDataFrame(rows, "feature string, month date, value double")
+    got = {r["month"]: r["psi"] for r in monitoring._psi(df, "feature", bins=10).collect()}
+    edges = np.quantile(train, np.linspace(0.1, 0.9, 9))
+
+    def shares(x):
+        b = np.searchsorted(edges, x, side="right")  # edges at or below each value
+        return np.bincount(b, minlength=10) / len(x)
+    q = np.maximum(shares(train), monitoring.EPS)
+    p = np.maximum(shares(later), monitoring.EPS)
+    assert got[dt.date(2026, 10, 1)] == pytest.approx(float(np.sum((p - q) * np.log(p / q))))
+    assert got[dt.date(2026, 3, 1)] == pytest.approx(0.0, abs=1e-12)
