@@ -71,6 +71,7 @@ def _grams(host: Column, path: Column) -> Column:
 def examples(spark: SparkSession) -> DataFrame:
     """The labelled URLs as a table: ``url`` and ``label`` (1: block)."""
     rows = [(f"http://{u}", float(label)) for label, urls in ((1, BLOCKED), (0, ALLOWED)) for u in urls.split()]
+    rows.append(("http://", 0.0))  # nothing speaks against an address that names nothing
     return spark.createDataFrame(rows, "url string, label double")
 
 
@@ -91,7 +92,7 @@ def judge(urls: DataFrame, model: PipelineModel, rules: list[tuple[str, str, str
     for h, p, verdict in sorted(rules, key=lambda r: len(r[0] + r[1])):
         fits = ((F.col("host") == h) | F.col("host").endswith(f".{h}")) & F.col("path").startswith(p)
         rule, given = F.when(fits, h + p).otherwise(rule), F.when(fits, verdict).otherwise(given)
-    own = [c for c in rows.columns]
+    own = rows.columns
     guess = F.when(F.col("__p") == 1, "block").otherwise("allow")
     held = rows.select(F.struct(*own).alias("__row"), _grams(F.col("host"), F.col("path")).alias("grams"))
     return (model.transform(held).select("__row.*", F.col("prediction").alias("__p"))
