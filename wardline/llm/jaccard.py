@@ -71,8 +71,10 @@ def _planes(values: np.ndarray) -> bytes:
     return values.astype(">i8").view(np.uint8).reshape(-1, 8).T.tobytes()
 
 
-def _unplaned(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(">i8").ravel().astype(np.int64)
+def _unplaned(data: bytes, rows: int = 1) -> np.ndarray:
+    """The integers that ``_planes`` wrote, as ``rows`` rows of equal length."""
+    planes = np.frombuffer(data, np.uint8).reshape(rows, 8, -1).transpose(0, 2, 1)
+    return np.ascontiguousarray(planes).view(">i8")[:, :, 0].astype(np.int64)
 
 
 def _possible(documents: DataFrame) -> DataFrame:
@@ -118,7 +120,7 @@ def _possible(documents: DataFrame) -> DataFrame:
 
     def count(table: pa.Table) -> pa.Table:
         hashes = np.concatenate([np.frombuffer(x, np.uint32) for x in table.column("hashes").to_pylist()])
-        docs = np.concatenate([_unplaned(x) for x in table.column("docs").to_pylist()])
+        docs = np.concatenate([_unplaned(x)[0] for x in table.column("docs").to_pylist()])
         order = np.argsort(hashes)
         hashes, docs = hashes[order], docs[order]
         new = np.concatenate([[True], hashes[1:] != hashes[:-1]]) if len(hashes) else np.zeros(0, bool)
@@ -127,13 +129,25 @@ def _possible(documents: DataFrame) -> DataFrame:
         stats = [np.frombuffer(x, np.int64).reshape(4, -1) for x in table.column("stats").to_pylist() if x]
         zero = np.zeros(len(ids), np.int64)
         found = np.concatenate([np.stack([ids, zero, zero, n]), *stats], axis=1)
-        return pa.table(dict(zip(("doc_id", "n", "sampled", "shared"), map(pa.array, found))))
-
-    counted = (documents.mapInArrow(spread, schema).groupBy("part")
-               .applyInArrow(count, "doc_id long, n long, sampled long, shared long"))
-    return counted.groupBy("doc_id").agg(F.max("n").alias("n_shingles"), (
-        (F.max("n") > 0) & (F.sum("sampled") - F.sum("shared") <= F.floor(F.sum("n") * (100 - PERCENT) / 100))
-    ).alias("possible"))
+        home = found[0] % parts
+        found, home = found[:, np.argsort(home, kind="stable")], np.sort(home)
+        cuts = np.searchsorted(home, np.arange(parts + 1))
+        rows = [(p, b"".join(map(_planes, found[:, a:b]))) for p, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
+        home, counts = zip(*rows) if rows else ((), ())
+        return pa.table({"home": pa.array(home, pa.int32()), "counts": pa.array(counts, pa.binary())})
+
+    def total(table: pa.Table) -> pa.Table:
+        ids, n, sampled, shared = np.concatenate(
+            [_unplaned(x, 4) for x in table.column("counts").to_pylist()], axis=1)
+        known, at = np.unique(ids, return_inverse=True)
+        size, missing = np.zeros(len(known), np.int64), np.zeros(len(known), np.int64)
+        np.maximum.at(size, at, n)
+        np.add.at(missing, at, sampled - shared)
+        possible = (size > 0) & (missing <= size * (100 - PERCENT) // 100)
+        return pa.table({"doc_id": known, "n_shingles": size, "possible": possible})
+
+    return (documents.mapInArrow(spread, schema).groupBy("part").applyInArrow(count, "home int, counts binary")
+            .groupBy("home").applyInArrow(total, "doc_id long, n_shingles long, possible boolean"))
 
 
 def _packed(documents: DataFrame) -> DataFrame:
@@ -229,10 +243,12 @@ def links(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
     same = described.groupBy("digest").agg(F.min("doc_id").alias("a"), F.first("grp").alias("grp"))
     found = described.join(same, "digest").where("a != doc_id").select("a", F.col("doc_id").alias("b"))
     members = kept(same.select(F.col("a").alias("member"), "grp"), "shingle-members")
-    groups = (described.groupBy("grp").agg(F.min("doc_id").alias("g"), F.first("n").alias("n"), F.first("prefix").alias("prefix")))
-    postings = kept(groups.select("g", "grp", "n", F.posexplode("prefix").alias("pos", "shingle")), "shingle-postings")
-    member_of = members.join(postings.select("g", "grp").distinct(), "grp").select("g", "member")
-    member_of = kept(member_of, "shingle-members")
+    groups = kept(described.groupBy("grp").agg(F.min("doc_id").alias("g"), F.first("n").cast("int").alias("n"),
+                                               F.first("prefix").alias("prefix")), "shingle-groups")
+    member_of = kept(members.join(groups.select("g", "grp"), "grp").select("g", "member"), "shingle-members")
+    postings = groups.select("g", "n", F.posexplode("prefix").alias("pos", "shingle"))
+    several = postings.groupBy("shingle").agg(F.count("*").alias("groups")).where("groups > 1").select("shingle")
+    postings = kept(postings.join(several, "shingle"), "shingle-postings")
     found = kept(found.union(_inside(member_of, texts)), "found-links")
     for turn in range(LEADER_ROUNDS):
         now, spread = _open(postings, components(found), turn)
