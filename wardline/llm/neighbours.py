@@ -151,8 +151,11 @@ def link(vectors: DataFrame, key: str = "vec_id", vector: str = "embedding", lab
     for turn in range(ROUNDS):
         fresh = _blocks(_buckets(nodes, bits, turn), "label", "code", seed=turn)
         edges = kept(_listed(fresh if edges is None else fresh.union(edges)), "neighbours")
-        # A list that is full of links needs no rest to travel by: its own links lead on.
-        meet = edges.select(F.col("a").alias("via"), F.col("b").alias("id")).union(edges.select("b", "a")).distinct()
+        # A few entries of each list, others in each round, are enough to travel by: a large
+        # family of copies is found through its members' lists without all of them meeting anew.
+        some = Window.partitionBy("a").orderBy(F.xxhash64("b", F.lit(turn)), "b")
+        ways = edges.withColumn("r", F.row_number().over(some)).where(F.col("r") <= 2 * TRAVEL)
+        meet = ways.select(F.col("a").alias("via"), F.col("b").alias("id")).union(ways.select("b", "a")).distinct()
         around = meet.join(nodes.select("id", "unit"), "id")
         edges = kept(_listed(_blocks(around, "via", seed=turn).union(edges)), "neighbours")
         if _audit(nodes, edges) >= RECALL:
