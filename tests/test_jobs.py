@@ -97,3 +97,30 @@ def test_population_stability_matches_numpy(spark):
     p = np.maximum(shares(later), monitoring.EPS)
     assert got[dt.date(2026, 10, 1)] == pytest.approx(float(np.sum((p - q) * np.log(p / q))))
     assert got[dt.date(2026, 3, 1)] == pytest.approx(0.0, abs=1e-12)
+
+
+def test_redacted_notes_flag_missing_headers(spark, mid_dir):
+    from wardline.plans.notes import note_redact
+
+    labels = ("Name:", "DOB:", "Address:", "Phone:")
+    raw = spark.read.parquet(f"{mid_dir}/notes.parquet").select("note_id", "text").collect()
+    want = {r.note_id: any(label not in r.text for label in labels) for r in raw}
+    assert {r.note_id: r.incomplete for r in note_redact(spark, mid_dir).collect()} == want
+    assert 0 < sum(want.values()) < len(want)
+
+
+def test_rank_edges_keep_every_distinct_value(spark):
+    from pyspark.sql import functions as F
+
+    from wardline.plans.evaluation import quantile_edges_kept
+
+    edges = spark.range(1).select(F.transform(F.sequence(F.lit(0), F.lit(1999)), lambda i: i.cast("double")).alias("e"))
+    assert edges.select(F.size(quantile_edges_kept(F.col("e"))).alias("n")).first().n == 2000
+
+
+def test_packed_series_hold_plain_decimals(spark):
+    from wardline.sources.series import pack_regular
+
+    rows = spark.createDataFrame([(1, "e", "f", 1, i, v) for i, v in enumerate([12.0, 12345678.0, 0.0005, None, 84.5])],
+                                 "request_id long, entity string, feature string, cell_id long, step int, value double")
+    assert pack_regular(rows).first().cell == "12.0\t12345678.0\t0.0005\t\t84.5"

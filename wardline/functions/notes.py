@@ -64,8 +64,10 @@ def redact(text) -> tuple[Column, Column]:
     alt = F.array_join(F.transform(words, _quoted), "|")
     word_pat = F.concat(F.lit("(?iu)(?<![\\p{L}\\p{N}])(?:"), alt, F.lit(")(?![\\p{L}\\p{N}])"))
     out = F.when(F.size(words) > 0, F.regexp_replace(out, word_pat, F.lit("[name]"))).otherwise(out)
-    incomplete = F.exists(F.array(*[F.lit(lab) for lab in HEADERS.values()]),
-                          lambda lab: ~F.coalesce(_c(text), F.lit("")).contains(F.concat(lab, F.lit(":"))))
+    source = F.coalesce(_c(text), F.lit(""))
+    incomplete = F.lit(False)
+    for label in HEADERS.values():
+        incomplete = incomplete | ~source.contains(f"{label}:")
     return F.lower(out), incomplete
 
 

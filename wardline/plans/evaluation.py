@@ -308,7 +308,7 @@ def binary_report(spark: SparkSession, base: str, cutoff: float = 0.0) -> DataFr
 
 def quantile_edges_kept(edges):
     """Drop edges within 1e-8 of the previously kept edge (first edge always kept)."""
-    return F.aggregate(F.slice(edges, 2, 1000), F.array(F.element_at(edges, 1)),
+    return F.aggregate(F.slice(edges, F.lit(2), F.size(edges)), F.array(F.element_at(edges, 1)),
                        lambda acc, e: F.when(e - F.element_at(acc, -1) > 1e-8,
                                              F.concat(acc, F.array(e))).otherwise(acc))
 

@@ -100,9 +100,12 @@ def pack_regular(rows: DataFrame) -> DataFrame:
 
     Steps are ordered by (cell_id, step); a null value is written as ''.
     """
+    text = F.col("value").cast("string")
+    plain = F.regexp_replace(F.col("value").try_cast("decimal(38,18)").cast("string"), r"(\.\d+?)0+$", "$1")
+    text = F.when(text.contains("E"), F.coalesce(plain, text)).otherwise(text)
     g = rows.groupBy("request_id", "entity", "feature").agg(
         F.array_sort(F.collect_list(F.struct("cell_id", "step",
-                                             F.coalesce(F.col("value").cast("string"), F.lit(""))
+                                             F.coalesce(text, F.lit(""))
                                              .alias("text")))).alias("_s"))
     return g.select("request_id", "entity", "feature",
                     F.array_join(F.transform("_s", lambda s: s["text"]), ITEM_SEP).alias("cell"),
