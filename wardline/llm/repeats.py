@@ -29,7 +29,8 @@ from wardline.llm import bwt, utf8
 LENGTH = 50
 GRAM = 20
 BINS = 4096
-MERGED = 1 << 18  # bytes whose transforms are merged at a time
+CACHED = 1 << 16
+MERGED = 1 << 15  # bytes whose transforms are merged at a time
 PLACE = np.uint64((1 << 28) - 1)
 
 
@@ -46,6 +47,17 @@ def unpacked(blobs: list[bytes], columns: int) -> np.ndarray:
 
 def _pieces(data: np.ndarray, offsets: np.ndarray):
     """(text, anchor hash, first byte, end, content hash) of each run of windows with one anchor."""
+    at, found = 0, [(np.zeros(0, np.int64),) * 5]
+    while at < len(offsets) - 1:
+        # So few texts at a time that the work stays in the processor's cache.
+        end, begin = max(at + 1, int(np.searchsorted(offsets, offsets[at] + CACHED, "right")) - 1), offsets[at]
+        text, anchor, first, last, content = _few_pieces(data[begin:offsets[end]], offsets[at:end + 1] - begin)
+        found.append((text + at, anchor, first + begin, last + begin, content))
+        at = end
+    return tuple(np.concatenate(column) for column in zip(*found))
+
+
+def _few_pieces(data: np.ndarray, offsets: np.ndarray):
     n = len(data) - LENGTH + 1
     if n <= 0:
         return (np.zeros(0, np.int64),) * 5
@@ -227,20 +239,21 @@ def removals(documents: DataFrame) -> DataFrame:
 
 def _earliest_windows(data: np.ndarray, begin: np.ndarray, size: np.ndarray, earliest: np.ndarray) -> np.ndarray:
     """The smallest document of every window of the given strings, string by string."""
-    shards = []
+    symbols, places = [], []
     for half in (np.arange(0, len(size), 2), np.arange(1, len(size), 2)):
         n = size[half] + 1
         start = np.cumsum(n) - n
         spread = np.repeat(begin[half] - start, n) + np.arange(n.sum())
-        symbols = data[np.minimum(spread, len(data) - 1)].astype(np.uint8) + np.uint8(1)  # no UTF-8 text has byte 255
-        ends = start + n - 1
-        symbols[ends] = 0
-        order = bwt.suffix_order(symbols, ends, LENGTH) if len(half) else np.zeros(0, np.int64)
-        owner = np.repeat(half, n)
-        shards.append((bwt.transform(symbols, ends, order) if len(half) else symbols, owner[order], order - start.repeat(n)[order]))
-    from_right, interval = bwt.merge(shards[0][0], shards[1][0], LENGTH)
+        text = data[np.minimum(spread, len(data) - 1)] + np.uint8(1)  # no UTF-8 text has byte 255
+        text[start + n - 1] = 0
+        symbols.append(text)
+        places.append((np.repeat(half, n), np.arange(len(text)) - np.repeat(start, n)))
+    grams = bwt.grams(symbols)
+    orders = [bwt.suffix_order(g, LENGTH) for g in grams]
+    shards = [(who[order], where[order]) for (who, where), order in zip(places, orders)]
+    from_right, interval = bwt.merge(*map(bwt.transform, grams, orders), LENGTH)
     owner, place = np.empty(len(interval), np.int64), np.empty(len(interval), np.int64)
-    for mask, (_, who, where) in zip((~from_right, from_right), shards):
+    for mask, (who, where) in zip((~from_right, from_right), shards):
         owner[mask], place[mask] = who, where
     whole = place + LENGTH <= size[owner]
     owner, place, interval = owner[whole], place[whole], interval[whole]
