@@ -93,7 +93,8 @@ def _texts(blobs: list[bytes]):
 def removals(documents: DataFrame) -> DataFrame:
     """doc_id, n_bytes, the removed runs (``starts``, ``ends``) and the bytes ``kept`` of every document."""
     documents = documents.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
-    parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # More groups than partitions, so that chance fills the partitions evenly and groups stay small.
+    parts = 4 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     to_part = lambda anchor: (utf8.mix(anchor.view(np.uint64)) % np.uint64(parts)).astype(np.int64)
 
     def by(key, *columns):
@@ -227,7 +228,7 @@ def removals(documents: DataFrame) -> DataFrame:
         kinds = (pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary())
         return pa.table({n: pa.array(c, t) for n, c, t in zip(("doc_id", "n_bytes", "starts", "ends", "kept"), columns, kinds)})
 
-    texts = documents.mapInArrow(pack, "at int, doc_id long, packed binary").repartition(parts, "at")
+    texts = documents.mapInArrow(pack, "at int, doc_id long, packed binary").repartition("at")
     shared = (documents.mapInArrow(anchors, "part int, seen binary, shared binary").groupBy("part")
               .applyInArrow(repeated, "home int, shared binary"))
     pieces = texts.groupBy("at").cogroup(shared.groupBy("home")).applyInArrow(
