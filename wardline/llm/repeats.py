@@ -206,12 +206,10 @@ def removals(documents: DataFrame) -> DataFrame:
         a = np.flatnonzero(new)
         b = np.concatenate([a[1:], [len(owner)]])[:len(a)] - 1
         who = doc[owner[a]]
-        rows = [(k, blob) for k, _, blob in by(who % parts, who, place[a], place[b] + LENGTH)]
-        home, runs = zip(*rows) if rows else ((), ())
-        return pa.table({"home": pa.array(home, pa.int32()), "runs": pa.array(runs, pa.binary())})
+        return pa.table({"home": pa.array(who % parts, pa.int32()), "doc": who, "first": place[a], "last": place[b] + LENGTH})
 
     def drop(texts: pa.Table, runs: pa.Table) -> pa.Table:
-        doc, start, end = unpacked(runs.column("runs").to_pylist(), 3)
+        doc, start, end = (runs.column(name).to_numpy() for name in ("doc", "first", "last"))
         order = np.lexsort((start, doc))
         doc, start, end = doc[order], start[order], end[order]
         ids, unpack, out = texts.column("doc_id").to_pylist(), zstandard.ZstdDecompressor(), []
@@ -233,7 +231,7 @@ def removals(documents: DataFrame) -> DataFrame:
               .applyInArrow(repeated, "home int, shared binary"))
     pieces = texts.groupBy("at").cogroup(shared.groupBy("home")).applyInArrow(
         cut, "part int, places binary, sizes binary, bytes binary")
-    runs = pieces.groupBy("part").applyInArrow(compare, "home int, runs binary")
+    runs = pieces.groupBy("part").applyInArrow(compare, "home int, doc long, first long, last long")
     return texts.groupBy("at").cogroup(runs.groupBy("home")).applyInArrow(
         drop, "doc_id long, n_bytes long, starts array<long>, ends array<long>, kept binary")
 
