@@ -6,7 +6,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from wardline.plans import adapt, features, serving, transforms
+from wardline.functions.stem import stem as stem_of
+from wardline.plans import adapt, evaluation, features, requests, serving, transforms
+from wardline.session import output_path
 
 
 def test_quantile_transform_matches_numpy_interpolation(spark, small_dir):
@@ -124,3 +126,45 @@ def test_packed_series_hold_plain_decimals(spark):
     rows = spark.createDataFrame([(1, "e", "f", 1, i, v) for i, v in enumerate([12.0, 12345678.0, 0.0005, None, 84.5])],
                                  "request_id long, entity string, feature string, cell_id long, step int, value double")
     assert pack_regular(rows).first().cell == "12.0\t12345678.0\t0.0005\t\t84.5"
+
+
+def test_folders_differ_between_inputs_and_not_between_working_folders(spark, tmp_path, monkeypatch):
+    def place(source):
+        return output_path(spark, "t", source)
+
+    assert place("/d/a_b") != place("/d/a/b")
+    before = place("s3a://bucket/in")
+    monkeypatch.chdir(tmp_path)
+    assert place("s3a://bucket/in") == before
+    assert place("/d/a/") == place("/d/a")
+
+
+def test_stream_reads_a_folder_of_part_files(spark, small_dir, tmp_path):
+    spark.read.parquet(f"{small_dir}/requests.parquet").repartition(3).write.parquet(f"{tmp_path}/requests.parquet")
+    got = requests.stream_request_unpack(spark, str(tmp_path))
+    want = requests.request_unpack(spark, small_dir)
+    assert sorted(map(str, got.select(want.columns).collect())) == sorted(map(str, want.collect()))
+
+
+def test_ranks_per_model_match_numpy(spark, small_dir):
+    rows = evaluation.quantile_rank_approx(spark, small_dir).join(
+        evaluation.valid_scores(spark, small_dir).select("score_id", "score"), "score_id").toPandas()
+    for _, part in rows.groupby("model_name"):
+        edges = np.quantile(part["score"], [k / 100 for k in range(1, 100)])
+        want = 1 + np.searchsorted(edges, part["score"], "right")
+        assert (want != part["rank"]).mean() <= 0.01
+
+
+def test_clusters_are_a_fixed_point(spark, small_dir):
+    found = features.cluster_kmeans(spark, small_dir)
+    z = features.standardized_vitals(spark, small_dir).join(found, ["encounter_id", "snapshot_hour"]).toPandas()
+    x = z[features.SF.VITALS].to_numpy()
+    centres = np.stack([x[z["cluster"] == i].mean(axis=0) for i in range(4)])
+    distance = ((x[:, None] - centres) ** 2).sum(axis=2)
+    assert np.allclose(distance[np.arange(len(x)), z["cluster"]], distance.min(axis=1))
+
+
+@pytest.mark.parametrize("word, stem", [("caresses", "caress"), ("ponies", "poni"), ("hopping", "hop"), ("running", "run"),
+                                        ("relational", "relat"), ("generously", "generous"), ("sky", "sky"), ("cried", "cri")])
+def test_known_stems(word, stem):
+    assert stem_of(word) == stem

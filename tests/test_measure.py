@@ -13,7 +13,7 @@ def one_col(spark, values):
 
 
 @pytest.mark.parametrize("text,want", [
-    ("100.5", 100.5), ("lasdfg123.12mlm", 123.12), ("-7 MMOL/L", -7.0), (".5 mg", 0.5),
+    ("61.25", 61.25), ("about 47.5 U/L", 47.5), ("-7 MMOL/L", -7.0), (".5 mg", 0.5),
     ("1,200 U/L", 1200.0), ("<8 U/L", 8.0), ("  84 ", 84.0), ("refused", None), ("", None),
     (None, None), ("{}", None), ("-2-->light sedation", -2.0), ("3+", 3.0),
 ])
@@ -23,7 +23,7 @@ def test_clean_numeric(spark, text, want):
 
 
 @pytest.mark.parametrize("text,sys_,dia", [
-    ("110/90", 110.0, 90.0), ("118 / 76", 118.0, 76.0), ("BP 118/76 mmHg", 118.0, 76.0),
+    ("134/82", 134.0, 82.0), ("118 / 76", 118.0, 76.0), ("BP 118/76 mmHg", 118.0, 76.0),
     ("120/", 120.0, None), ("{}", None, None), (None, None, None), ("800/90", None, 90.0),
 ])
 def test_clean_pressure(spark, text, sys_, dia):
@@ -47,7 +47,7 @@ def test_clean_temperature(spark, text, f, c):
 
 
 @pytest.mark.parametrize("text,lb", [
-    ("10kg", 22.04623), ("83.0 lbs 1.2 oz", 83.075), ("83lbs 8oz", 83.5), ("176.8", 176.8),
+    ("20kg", 44.09246), ("151.0 lbs 2.4 oz", 151.15), ("97lbs 4oz", 97.25), ("176.8", 176.8),
     ("80200 g", 80.2 * 2.204623), ("2822 oz", 2822 / 16), ("176 lbs 14 oz", 176.875),
     ("900 kg", None), ("see chart", None), (None, None),
 ])

@@ -19,12 +19,12 @@ from pyspark.sql import functions as F
 # bucket count follows the cluster's partition setting: a bigger cluster cuts
 # each ordered group into more, smaller window tasks.
 BUCKETS_PER_PARTITION = 4
-MIN_BUCKETS, MAX_BUCKETS = 64, 1 << 16
+MIN_BUCKETS = 64
 
 
 def default_buckets(df: DataFrame) -> int:
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(MIN_BUCKETS, min(MAX_BUCKETS, BUCKETS_PER_PARTITION * parts))
+    return max(MIN_BUCKETS, BUCKETS_PER_PARTITION * parts)
 
 
 def _grouped(df: DataFrame, groups: list[str]) -> tuple[DataFrame, list[str]]:

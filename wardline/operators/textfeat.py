@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
@@ -53,38 +51,3 @@ def hash_counts(docs: DataFrame, key: str, tokens: str, buckets: int = 1024) ->
     v = tf.transform(docs.select(key, tokens)).select(key, vector_to_array("_vec").alias("_a"))
     return (v.select(key, F.posexplode("_a").alias("bucket", "n")).filter(F.col("n") > 0)
             .select(key, F.col("bucket").cast("int"), F.col("n").cast("long")))
-
-
-def murmur3_32(data: bytes, seed: int = 42) -> int:
-    """Reference MurmurHash3 x86 32-bit, as a signed int (for checks and small lookups)."""
-    c1, c2 = 0xCC9E2D51, 0x1B873593
-    h = seed & 0xFFFFFFFF
-    n = len(data)
-    for i in range(0, n - n % 4, 4):
-        k = int.from_bytes(data[i:i + 4], "little")
-        k = (k * c1) & 0xFFFFFFFF
-        k = ((k << 15) | (k >> 17)) & 0xFFFFFFFF
-        k = (k * c2) & 0xFFFFFFFF
-        h ^= k
-        h = ((h << 13) | (h >> 19)) & 0xFFFFFFFF
-        h = (h * 5 + 0xE6546B64) & 0xFFFFFFFF
-    tail = data[n - n % 4:]
-    k = 0
-    for i, b in enumerate(tail):
-        k |= b << (8 * i)
-    if tail:
-        k = (k * c1) & 0xFFFFFFFF
-        k = ((k << 15) | (k >> 17)) & 0xFFFFFFFF
-        k = (k * c2) & 0xFFFFFFFF
-        h ^= k
-    h ^= n
-    h ^= h >> 16
-    h = (h * 0x85EBCA6B) & 0xFFFFFFFF
-    h ^= h >> 13
-    h = (h * 0xC2B2AE35) & 0xFFFFFFFF
-    h ^= h >> 16
-    return h - (1 << 32) if h >= 1 << 31 else h
-
-
-def hash_bucket(term: str, buckets: int = 1024, seed: int = 42) -> int:
-    return int(math.fmod(murmur3_32(term.encode("utf-8"), seed), buckets)) % buckets

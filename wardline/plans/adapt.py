@@ -116,7 +116,7 @@ def adapter_apply(spark: SparkSession, base: str) -> DataFrame:
     return out.withColumn("source", F.lit("request"))
 
 
-def feature_names(spark: SparkSession, base: str, top_terms: int = 20) -> DataFrame:
+def feature_names(spark: SparkSession, base: str, top_terms: int = 100) -> DataFrame:
     """Names of the model's feature columns by origin, with the input each one reads.
 
     Snapshot features keep their names; one-hot responsiveness columns are

@@ -334,13 +334,15 @@ def quantile_rank(spark: SparkSession, base: str, n: int = 100) -> DataFrame:
                     .alias("rank"))
 
 
-def quantile_rank_approx(spark: SparkSession, base: str, n: int = 100,
-                         accuracy: int = 10_000) -> DataFrame:
-    """1..n ranks per model against approximate percentile edges of its whole log."""
+def quantile_rank_approx(spark: SparkSession, base: str, n: int = 100) -> DataFrame:
+    """1..n ranks per model against the percentile edges of its whole log.
+
+    Scores have few distinct values, so one shifted edge would move many rows;
+    the edges are therefore exact.
+    """
     s = valid_scores(spark, base)
-    edges = s.groupBy(*MODEL).agg(
-        F.percentile_approx("score", [k / n for k in range(1, n)], accuracy).alias("edges"))
-    j = s.join(edges, MODEL)
+    edges = exact_quantiles(s, MODEL, "score", [k / n for k in range(1, n)], "edges").drop("n")
+    j = s.join(F.broadcast(edges), MODEL)  # one row a model
     return j.select("score_id", *MODEL,
                     (1 + F.size(F.filter("edges", lambda e: e <= F.col("score")))).cast("int").alias("rank"))
 

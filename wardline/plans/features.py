@@ -223,13 +223,13 @@ def _nearest(cols: list[str], centres: list[list[float]]):
 
 
 def cluster_kmeans(spark: SparkSession, base: str, k: int = 4, seed: int = 5,
-                   max_rounds: int = 100) -> DataFrame:
+                   max_rounds: int = 500) -> DataFrame:
     """k-means clusters of standardised vitals, iterated to an exact fixed point.
 
     MLlib's k-means gives starting centres; Lloyd rounds then continue in
     Spark (assign to the nearest centre, move centres to member means) until
-    no centre moves, so every row is in its nearest centre's cluster and every
-    centre is its members' mean. Only k centres reach the driver per round; the
+    no row changes its cluster, so every row is in its nearest centre's cluster and every
+    centre is its members' mean; a run that does not get there is an error. Only k centres reach the driver per round; the
     standardised table is written to the shared folder once so the rounds do
     not recompute it.
     """
@@ -241,14 +241,18 @@ def cluster_kmeans(spark: SparkSession, base: str, k: int = 4, seed: int = 5,
     va = VectorAssembler(inputCols=cols, outputCol="_v")
     model = KMeans(k=k, seed=seed, featuresCol="_v", maxIter=50).fit(va.transform(z))
     centres = [list(map(float, c)) for c in model.clusterCenters()]
+    before = None
     for _ in range(max_rounds):
         a = z.withColumn("cluster", _nearest(cols, centres))
-        means = {r["cluster"]: [r[c] for c in cols]
-                 for r in a.groupBy("cluster").agg(*[F.avg(c).alias(c) for c in cols]).collect()}
-        moved = [means.get(i, centres[i]) for i in range(k)]
-        if moved == centres:
+        changed = F.lit(True) if before is None else _nearest(cols, before) != F.col("cluster")
+        members = a.groupBy("cluster").agg(*[F.avg(c).alias(c) for c in cols],
+                                           F.max(changed).alias("_changed")).collect()
+        if not any(r["_changed"] for r in members):
             break
-        centres = moved
+        means = {r["cluster"]: [r[c] for c in cols] for r in members}
+        before, centres = centres, [means.get(i, centres[i]) for i in range(k)]
+    else:
+        raise RuntimeError(f"k-means still changes after {max_rounds} rounds")
     return z.select(*KEY, _nearest(cols, centres).cast("int").alias("cluster"))
 
 

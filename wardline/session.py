@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
+import re
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -62,7 +64,10 @@ def output_path(spark: SparkSession, table: str, source: str) -> str:
     """A stable location under the shared folder for ``table`` derived from ``source``.
 
     The same inputs always map to the same folder, so a rerun overwrites its own
-    earlier output instead of adding to it.
+    earlier output instead of adding to it; a hash of the whole path keeps inputs
+    with similar names apart. Paths with a scheme do not depend on the working folder.
     """
-    tag = "".join(ch if ch.isalnum() else "_" for ch in os.path.abspath(source)).strip("_")
+    full = source.rstrip("/") if re.match(r"[A-Za-z][A-Za-z0-9+.-]*:", source) else os.path.abspath(source)
+    name = re.sub(r"[^0-9A-Za-z]+", "_", full).strip("_")[-60:]
+    tag = f"{name}-{hashlib.sha256(full.encode()).hexdigest()[:16]}"
     return f"{shared_dir(spark)}/wardline/{table}/{tag}"

@@ -77,8 +77,7 @@ def parse_irregular(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.substring_index(it, TIME_SEP, -1).alias("_val")))
     typed = F.transform("_items", lambda s: F.struct(
         (s["_at"] > 0).alias("has_sep"),
-        F.when(s["_ts"].rlike(TIME_SHAPE), F.try_to_timestamp(s["_ts"], F.lit(TIME_FORMAT)))
-        .cast("timestamp_ntz").alias("ts"),
+        F.when(s["_ts"].rlike(TIME_SHAPE), s["_ts"].try_cast("timestamp_ntz")).alias("ts"),
         as_number(s["_val"]).alias("value")))
     df = irr.withColumn("_items", parsed).withColumn("_typed", typed)
     reason = (F.when(F.element_at(parts, 1) == "0", "truncated")

@@ -16,12 +16,13 @@ from wardline.sources.tables import SCHEMAS
 
 def request_stream(spark: SparkSession, folder: str, pattern: str = "*",
                    max_files: int = 1) -> DataFrame:
-    """A stream over the Parquet request files in ``folder`` whose names match ``pattern``.
+    """A stream over the Parquet tables in ``folder`` whose names match ``pattern``.
 
+    A table may be one file or a folder of part files.
     Files are taken oldest first, ``max_files`` per micro-batch.
     """
     return (spark.readStream.schema(SCHEMAS["requests"]).option("maxFilesPerTrigger", max_files)
-            .option("pathGlobFilter", pattern).parquet(folder))
+            .parquet(f"{folder}/{{{pattern}}}"))
 
 
 def unpack_stream(stream: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True):
