@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from wardline.llm import utf8
 from wardline.llm.columns import with_batches
+from wardline.llm.scratch import kept
 
 LENGTHS = (3, 4, 5)
 BITS = 20
@@ -62,43 +63,75 @@ def _present(data: np.ndarray, offsets: np.ndarray, wanted: np.ndarray) -> tuple
     return (pairs >> np.uint64(BITS)).astype(np.int64), (pairs & np.uint64((1 << BITS) - 1)).astype(np.int64)
 
 
-def _examples(labelled: DataFrame, text: str, label: str) -> list:
+def _examples(labelled: DataFrame, text: str, label: str) -> DataFrame:
     """Per labelled text its label and the buckets that it holds."""
     every = np.ones(1 << BITS, bool)
 
     def features(batches):
         for batch in batches:
-            label_of = batch.column(1).to_pylist()
+            label_of = batch.column(1)
             for row, data, offsets in utf8.chunks(batch.column(0)):
                 texts, buckets = _present(data, offsets, every)
                 cuts = np.searchsorted(texts, np.arange(len(offsets)))
-                held = [buckets[a:b].astype(np.uint32).tobytes() for a, b in zip(cuts, cuts[1:])]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(label_of[row:row + len(held)], pa.int32()), pa.array(held, pa.binary())],
-                    ["label", "held"])
+                held = pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(buckets, pa.int32()))
+                yield pa.RecordBatch.from_arrays([label_of.slice(row, len(held)), held], ["label", "held"])
 
-    return labelled.select(text, F.col(label).cast("int")).mapInArrow(features, "label int, held binary").collect()
+    return kept(labelled.select(text, F.col(label).cast("int")).mapInArrow(features, "label int, held array<int>"),
+                "toxicity-examples")
+
+
+def _telling(examples: DataFrame, texts: int, toxic: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which buckets carry signal, and the log-count ratio of every bucket that does.
+
+    Buckets that are as common in either class, or in fewer than three texts, carry none.
+    """
+    counts = examples.select("label", F.explode("held").alias("bucket")).groupBy("bucket").agg(
+        F.sum("label").alias("toxic"), F.count("*").alias("texts"))
+    ratio = (F.log((F.col("toxic") + 1) / F.lit(toxic + 2.0))
+             - F.log((F.col("texts") - F.col("toxic") + 1) / F.lit(texts - toxic + 2.0)))
+    found = counts.where("texts >= 3").select("bucket", ratio.alias("ratio")).where("abs(ratio) > 1").toArrow()
+    used, ratios = np.zeros(1 << BITS, bool), np.zeros(1 << BITS)
+    used[found["bucket"].to_numpy()] = True
+    ratios[found["bucket"].to_numpy()] = found["ratio"].to_numpy()
+    return used, ratios
+
+
+def _only(examples: DataFrame, used: np.ndarray) -> pa.Table:
+    """The examples with no other buckets than the used ones."""
+    shared = examples.sparkSession.sparkContext.broadcast(used)
+
+    def narrow(batches):
+        for batch in batches:
+            held = batch.column(1)
+            buckets = held.flatten().to_numpy()
+            keep = shared.value[buckets]
+            ends = np.concatenate([[0], np.cumsum(keep)])
+            cuts = ends[np.concatenate([[0], np.cumsum(held.value_lengths().to_numpy())])]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(buckets[keep], pa.int32()))],
+                ["label", "held"])
+
+    return examples.mapInArrow(narrow, examples.schema).toArrow()
 
 
 def fit(labelled: DataFrame, text: str = "text", label: str = "toxic", rounds: int = 120,
         penalty: float = 1e-4) -> Model:
-    """Fit on ``labelled``, whose size the caller bounds (see ``labelled_sample``)."""
-    rows = _examples(labelled.where(F.col(label).isin(0, 1)), text, label)
-    y = np.array([r.label for r in rows], np.float64)
-    rate = float(y.mean()) if len(y) else 0.0
-    weights = np.zeros(1 << BITS, np.float32)
+    """Fit on ``labelled``, whose size the caller bounds (see ``labelled_sample``).
+
+    The buckets are counted and chosen on the cluster; only the chosen ones of each text
+    reach the driver, where the regression runs.
+    """
+    examples = _examples(labelled.where(F.col(label).isin(0, 1)), text, label)
+    total = examples.agg(F.count("*").alias("texts"), F.coalesce(F.sum("label"), F.lit(0)).alias("toxic")).first()
+    rate = total.toxic / total.texts if total.texts else 0.0
     if rate in (0.0, 1.0):
-        return Model(weights, 40.0 if rate else -40.0)
-    held = [np.frombuffer(r.held, np.uint32) for r in rows]
-    toxic, clean = (np.ones(1 << BITS) for _ in range(2))
-    for buckets, one in zip(held, y):
-        (toxic if one else clean)[buckets] += 1
-    ratio = np.log(toxic / (y.sum() + 2)) - np.log(clean / (len(y) - y.sum() + 2))
-    # Buckets that are as common in either class, or in fewer than three texts, carry no signal.
-    used = (np.abs(ratio) > 1) & (toxic + clean >= 5)
-    held = [b[used[b]] for b in held]
-    columns = np.concatenate(held).astype(np.int64)
-    owner = np.repeat(np.arange(len(y)), [len(b) for b in held])
+        return Model(np.zeros(1 << BITS, np.float32), 40.0 if rate else -40.0)
+    used, ratio = _telling(examples, total.texts, total.toxic)
+    chosen = _only(examples, used).combine_chunks()
+    y = chosen["label"].to_numpy().astype(np.float64)
+    lists = chosen["held"].combine_chunks()
+    columns = lists.flatten().to_numpy().astype(np.int64)
+    owner = np.repeat(np.arange(len(y)), lists.value_lengths().to_numpy())
     unit = np.sqrt((ratio[columns] ** 2).sum() / len(y)) + 1e-9
     scale = ratio[columns] / unit
     w, b = np.zeros(1 << BITS), np.log(rate / (1 - rate))
@@ -110,7 +143,7 @@ def fit(labelled: DataFrame, text: str = "text", label: str = "toxic", rounds: i
         b -= 4.0 * error.mean()
         faster = (1 + np.sqrt(1 + 4 * speed * speed)) / 2
         ahead, w, speed = step + (speed - 1) / faster * (step - w), step, faster
-    return Model((w * np.where(used, ratio, 0) / unit).astype(np.float32), float(b))
+    return Model((w * ratio / unit).astype(np.float32), float(b))
 
 
 def labelled_sample(documents: DataFrame, labels: DataFrame, rows: int = LABELLED_ROWS) -> DataFrame:
