@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from wardline.llm import utf8
 from wardline.llm.components import components
-from wardline.llm.scratch import kept
+from wardline.llm.scratch import kept, passing
 
 WORDS = 5
 PERCENT = 75
@@ -237,27 +237,28 @@ def links(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(per document its set size, links that connect every pair of linked documents)."""
     documents = documents.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
     sizes = kept(_possible(documents), "shingle-counts")
-    texts = kept(_packed(documents).join(sizes.where("possible").select("doc_id"), "doc_id"), "shingle-texts")
-    described = kept(_prefixes(texts), "shingle-prefixes")
-    # Documents with equal sets are one from here on, known by the smallest doc_id.
-    same = described.groupBy("digest").agg(F.min("doc_id").alias("a"), F.first("grp").alias("grp"))
-    found = described.join(same, "digest").where("a != doc_id").select("a", F.col("doc_id").alias("b"))
-    members = kept(same.select(F.col("a").alias("member"), "grp"), "shingle-members")
-    groups = kept(described.groupBy("grp").agg(F.min("doc_id").alias("g"), F.first("n").cast("int").alias("n"),
-                                               F.first("prefix").alias("prefix")), "shingle-groups")
-    member_of = kept(members.join(groups.select("g", "grp"), "grp").select("g", "member"), "shingle-members")
-    postings = groups.select("g", "n", F.posexplode("prefix").alias("pos", "shingle"))
-    several = postings.groupBy("shingle").agg(F.count("*").alias("groups")).where("groups > 1").select("shingle")
-    postings = kept(postings.join(several, "shingle"), "shingle-postings")
-    found = kept(found.union(_inside(member_of, texts)), "found-links")
-    for turn in range(LEADER_ROUNDS):
-        now, spread = _open(postings, components(found), turn)
-        pairs = (now.where("g != leader").join(spread.select("shingle", F.col("c").alias("c2")), "shingle").where("c != c2")
-                 .select(F.least("g", "leader").alias("g1"), F.greatest("g", "leader").alias("g2")).distinct())
-        expanded = pairs.join(member_of.toDF("g1", "a"), "g1").join(member_of.toDF("g2", "b"), "g2").select("a", "b")
-        found = found.union(kept(_verified(expanded, texts).where("linked").select("a", "b"), "found-links"))
-    now, _ = _open(postings, components(found), LEADER_ROUNDS)
-    return sizes, found.union(kept(_across(kept(now, "open-postings"), member_of, texts), "found-links"))
+    with passing(documents.sparkSession) as keep:
+        texts = keep(_packed(documents).join(sizes.where("possible").select("doc_id"), "doc_id"), "shingle-texts")
+        described = keep(_prefixes(texts), "shingle-prefixes")
+        # Documents with equal sets are one from here on, known by the smallest doc_id.
+        same = described.groupBy("digest").agg(F.min("doc_id").alias("a"), F.first("grp").alias("grp"))
+        found = described.join(same, "digest").where("a != doc_id").select("a", F.col("doc_id").alias("b"))
+        members = keep(same.select(F.col("a").alias("member"), "grp"), "shingle-members")
+        groups = keep(described.groupBy("grp").agg(F.min("doc_id").alias("g"), F.first("n").cast("int").alias("n"),
+                                                   F.first("prefix").alias("prefix")), "shingle-groups")
+        member_of = keep(members.join(groups.select("g", "grp"), "grp").select("g", "member"), "shingle-members")
+        postings = groups.select("g", "n", F.posexplode("prefix").alias("pos", "shingle"))
+        several = postings.groupBy("shingle").agg(F.count("*").alias("groups")).where("groups > 1").select("shingle")
+        postings = keep(postings.join(several, "shingle"), "shingle-postings")
+        found = kept(found.union(_inside(member_of, texts)), "found-links")
+        for turn in range(LEADER_ROUNDS):
+            now, spread = _open(postings, components(found), turn)
+            pairs = (now.where("g != leader").join(spread.select("shingle", F.col("c").alias("c2")), "shingle").where("c != c2")
+                     .select(F.least("g", "leader").alias("g1"), F.greatest("g", "leader").alias("g2")).distinct())
+            expanded = pairs.join(member_of.toDF("g1", "a"), "g1").join(member_of.toDF("g2", "b"), "g2").select("a", "b")
+            found = found.union(kept(_verified(expanded, texts).where("linked").select("a", "b"), "found-links"))
+        now, _ = _open(postings, components(found), LEADER_ROUNDS)
+        return sizes, found.union(kept(_across(keep(now, "open-postings"), member_of, texts), "found-links"))
 
 
 def _open(postings: DataFrame, label: DataFrame, turn: int) -> tuple[DataFrame, DataFrame]:

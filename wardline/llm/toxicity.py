@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from wardline.llm import utf8
 from wardline.llm.columns import with_batches
-from wardline.llm.scratch import kept
+from wardline.llm.scratch import passing
 
 LENGTHS = (3, 4, 5)
 BITS = 20
@@ -76,8 +76,7 @@ def _examples(labelled: DataFrame, text: str, label: str) -> DataFrame:
                 held = pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(buckets, pa.int32()))
                 yield pa.RecordBatch.from_arrays([label_of.slice(row, len(held)), held], ["label", "held"])
 
-    return kept(labelled.select(text, F.col(label).cast("int")).mapInArrow(features, "label int, held array<int>"),
-                "toxicity-examples")
+    return labelled.select(text, F.col(label).cast("int")).mapInArrow(features, "label int, held array<int>")
 
 
 def _telling(examples: DataFrame, texts: int, toxic: int) -> tuple[np.ndarray, np.ndarray]:
@@ -121,13 +120,14 @@ def fit(labelled: DataFrame, text: str = "text", label: str = "toxic", rounds: i
     The buckets are counted and chosen on the cluster; only the chosen ones of each text
     reach the driver, where the regression runs.
     """
-    examples = _examples(labelled.where(F.col(label).isin(0, 1)), text, label)
-    total = examples.agg(F.count("*").alias("texts"), F.coalesce(F.sum("label"), F.lit(0)).alias("toxic")).first()
-    rate = total.toxic / total.texts if total.texts else 0.0
-    if rate in (0.0, 1.0):
-        return Model(np.zeros(1 << BITS, np.float32), 40.0 if rate else -40.0)
-    used, ratio = _telling(examples, total.texts, total.toxic)
-    chosen = _only(examples, used).combine_chunks()
+    with passing(labelled.sparkSession) as keep:
+        examples = keep(_examples(labelled.where(F.col(label).isin(0, 1)), text, label), "toxicity-examples")
+        total = examples.agg(F.count("*").alias("texts"), F.coalesce(F.sum("label"), F.lit(0)).alias("toxic")).first()
+        rate = total.toxic / total.texts if total.texts else 0.0
+        if rate in (0.0, 1.0):
+            return Model(np.zeros(1 << BITS, np.float32), 40.0 if rate else -40.0)
+        used, ratio = _telling(examples, total.texts, total.toxic)
+        chosen = _only(examples, used).combine_chunks()
     y = chosen["label"].to_numpy().astype(np.float64)
     lists = chosen["held"].combine_chunks()
     columns = lists.flatten().to_numpy().astype(np.int64)
