@@ -69,6 +69,21 @@ def test_jaccard_groups_match_all_pairs(documents):
     assert len(set(group.values())) < len(rows) - 15
 
 
+def test_jaccard_links_every_member_of_a_group(spark):
+    """Versions with either footer have one prefix and size but do not link; the plain text links with both."""
+    rng = random.Random(8)
+    words = lambda n: " " + " ".join(f"w{rng.random()}" for _ in range(n))
+    start = words(4)
+    a, b = start + words(18), start + words(18)
+    texts = [a, b] * 12
+    for _ in range(12):
+        article = words(80)
+        texts += [article + a, article + b, article, article + a + " more"]
+    rows = [(i, text, None, None, 0, None, None) for i, text in enumerate(texts)]
+    group = {r.doc_id: r.component_id for r in jaccard.near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert group == {i: i % 2 if i < 24 else i - i % 4 for i in range(len(texts))}
+
+
 def test_repeats_match_a_window_table(documents):
     rows = {r.doc_id: (r.text or "").encode() for r in documents.collect()}
     first: dict[bytes, int] = {}

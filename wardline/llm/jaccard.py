@@ -7,8 +7,9 @@ more of their union. The join works in these steps:
    nowhere else. That is tested on the half of all hash values that is lowest; the
    documents that fail leave the join for good.
 2. Shingles are ordered from rare to frequent. Documents with the same prefix (the
-   rarest quarter) and size form one group. Groups that share a prefix shingle and
-   whose sizes and positions leave room for enough overlap are candidates.
+   rarest quarter) and size form one group, or several if they do not all link with one
+   another. Groups that share a prefix shingle and whose sizes and positions leave room
+   for enough overlap are candidates.
 3. The members of candidate groups are compared on their whole sets. First each group
    only meets one leader per shared shingle, so a large family of copies joins up in
    linear time. Then every document meets all others that share a prefix shingle but are
@@ -244,15 +245,23 @@ def links(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
         same = described.groupBy("digest").agg(F.min("doc_id").alias("a"), F.first("grp").alias("grp"))
         found = described.join(same, "digest").where("a != doc_id").select("a", F.col("doc_id").alias("b"))
         members = keep(same.select(F.col("a").alias("member"), "grp"), "shingle-members")
-        groups = keep(described.groupBy("grp").agg(F.min("doc_id").alias("g"), F.first("n").cast("int").alias("n"),
+        found = kept(found.union(_inside(members, texts)), "found-links")
+        label = components(found)
+        groups = keep(described.groupBy("grp").agg(F.min("doc_id").alias("first"), F.first("n").cast("int").alias("n"),
                                                    F.first("prefix").alias("prefix")), "shingle-groups")
-        member_of = keep(members.join(groups.select("g", "grp"), "grp").select("g", "member"), "shingle-members")
-        postings = groups.select("g", "n", F.posexplode("prefix").alias("pos", "shingle"))
+        # Members of a group that do not link go on apart: g stands for those in one component.
+        placed = members.join(label, members.member == label.id, "left").select(
+            "member", "grp", F.coalesce("component_id", "member").alias("part"))
+        parts = placed.groupBy("grp", "part").agg(F.min("member").alias("g"))
+        member_of = keep(placed.join(parts, ["grp", "part"]).select("g", "member"), "shingle-members")
+        others = keep(parts.join(groups.select("grp", "first"), "grp").where("g != first").select("first", "g"), "shingle-parts")
+        postings = groups.select(F.col("first").alias("g"), "n", F.posexplode("prefix").alias("pos", "shingle"))
         several = postings.groupBy("shingle").agg(F.count("*").alias("groups")).where("groups > 1").select("shingle")
-        postings = keep(postings.join(several, "shingle"), "shingle-postings")
-        found = kept(found.union(_inside(member_of, texts)), "found-links")
+        postings = keep(postings.join(several, "shingle").select("g", "n", "pos", "shingle"), "shingle-postings")
+        apart = postings.withColumnRenamed("g", "first").join(others, "first").select("g", "n", "pos", "shingle")
+        postings = postings.union(keep(apart, "shingle-postings"))
         for turn in range(LEADER_ROUNDS):
-            now, spread = _open(postings, components(found), turn)
+            now, spread = _open(postings, label if turn == 0 else components(found), turn)
             pairs = (now.where("g != leader").join(spread.select("shingle", F.col("c").alias("c2")), "shingle").where("c != c2")
                      .select(F.least("g", "leader").alias("g1"), F.greatest("g", "leader").alias("g2")).distinct())
             expanded = pairs.join(member_of.toDF("g1", "a"), "g1").join(member_of.toDF("g2", "b"), "g2").select("a", "b")
@@ -315,9 +324,9 @@ def _across(now: DataFrame, member_of: DataFrame, texts: DataFrame) -> DataFrame
     return probes.groupBy(*keys).cogroup(stock.groupBy(*keys)).applyInArrow(meet, "a long, b long")
 
 
-def _inside(member_of: DataFrame, texts: DataFrame) -> DataFrame:
+def _inside(members: DataFrame, texts: DataFrame) -> DataFrame:
     """Links between different sets within one group."""
-    pairs = (member_of.toDF("g", "a").join(member_of.toDF("g", "b"), "g").where("a < b").select("a", "b"))
+    pairs = (members.toDF("a", "grp").join(members.toDF("b", "grp"), "grp").where("a < b").select("a", "b"))
     return _verified(pairs, texts).where("linked").select("a", "b")
 
 
