@@ -100,6 +100,27 @@ def test_neighbours_match_all_pairs(spark):
     assert got == {i: (len(links.get(i, ())), group[i], group[i] == i) for i, *_ in rows}
 
 
+@pytest.mark.parametrize("rounds", [8, 0])
+def test_crowded_families_keep_all_links(spark, monkeypatch, rounds):
+    """A family far larger than a block; without a round, every vector is compared with every other."""
+    monkeypatch.setattr(neighbours, "MOST_IN_BLOCK", 16)
+    monkeypatch.setattr(neighbours, "COUNTED_IN_BLOCK", 150, raising=False)
+    monkeypatch.setattr(neighbours, "ROUNDS", max(rounds, 1))
+    if not rounds:
+        monkeypatch.setattr(neighbours, "RECALL", 2)
+    rng = np.random.default_rng(3)
+    x = rng.standard_normal(16) + 0.27 * rng.standard_normal((500, 16))
+    x = np.concatenate([x, rng.standard_normal((60, 16)), x[:5]])
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    near = unit @ unit.T >= neighbours.COSINE
+    group = np.arange(len(x))
+    for _ in range(20):
+        group = np.where(near, group, len(x)).min(axis=1)
+    table = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(x)], "vec_id long, embedding array<double>, label int")
+    got = {r.vec_id: (r.n_links, r.component_id) for r in neighbours.near_duplicates(table).collect()}
+    assert got == {i: (int(near[i].sum()) - 1, int(group[i])) for i in range(len(x))}
+
+
 def test_top_k_matches_brute_force(spark):
     rows, table = vectors(spark)
     usable = [(i, np.floor(256 * np.array(v)).astype(int)) for i, v, _ in rows if i < 900 or i in (901, 904)]

@@ -8,6 +8,10 @@ a neighbour. An audit searches all rows for the links of a fixed number of vecto
 enough of these links are known, another round with new buckets follows. Links are
 checked in double precision at the end.
 
+Lists of a large family would hold the square of its size. Vectors in crowded buckets
+therefore meet all others of their label, block by block: their links are counted, and
+only as many are stored as connect them. All vectors do so if the rounds end too early.
+
 Equal vectors with equal labels are one node from the start. Vectors that are null,
 empty, zero, or hold null or non-finite components, and vectors without a label, link
 with nothing. Rows that repeat an id are nodes of their own that share the id.
@@ -30,6 +34,7 @@ TRAVEL = 6
 TABLES = 10
 BUCKET = 128
 MOST_IN_BLOCK = 1024
+COUNTED_IN_BLOCK = 4096
 AUDITED = 200
 RECALL = 0.97
 ROUNDS = 8
@@ -139,39 +144,137 @@ def _audit(nodes: DataFrame, edges: DataFrame) -> float:
     return row.known / row.n if row.n else 1.0
 
 
-def link(vectors: DataFrame, key: str = "vec_id", vector: str = "embedding", label: str = "label") -> tuple[DataFrame, DataFrame]:
-    """(every row with its node, links between nodes in both directions)."""
+def _crowded(nodes: DataFrame, bits: int) -> DataFrame:
+    """The ids of nodes in buckets too full to compare at once."""
+    codes = _buckets(nodes, bits, 0).select("id", "label", "code")
+    full = codes.groupBy("label", "code").count().where(F.col("count") > MOST_IN_BLOCK).select("label", "code")
+    return codes.join(full, ["label", "code"]).select("id").distinct()
+
+
+def _families(near: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per row and per column of a link matrix the first row of its component, or -1 without links."""
+    rows, columns = np.full(near.shape[0], -1), np.full(near.shape[1], -1)
+    for i in np.flatnonzero(near.any(axis=1)).tolist():
+        if rows[i] < 0:
+            rows[i] = i
+            new = near[i] & (columns < 0)
+            while new.any():
+                columns[new] = i
+                reached = near[:, new].any(axis=1) & (rows < 0)
+                rows[reached] = i
+                new = near[reached].any(axis=0) & (columns < 0)
+    return rows, columns
+
+
+def _counted(nodes: DataFrame, crowd: DataFrame) -> DataFrame:
+    """All links of the nodes in ``crowd``: rows (a, b, more) that connect what is linked and add up to the linked rows of ``a``."""
+    keys = ["label", "size", "crowded"]
+    nodes = nodes.join(crowd.withColumn("crowded", F.lit(True)), "id", "left").select(
+        "id", "label", "copies", "unit", F.length("unit").alias("size"), F.coalesce("crowded", F.lit(False)).alias("crowded"))
+    asked = nodes.where("crowded").select("label", "size").distinct()
+    nodes = nodes.join(asked, ["label", "size"], "left_semi")
+    blocks = nodes.groupBy(*keys).agg((1 + F.floor(F.count("*") / COUNTED_IN_BLOCK)).alias("blocks"))
+
+    def pack(table: pa.Table) -> pa.Table:
+        ids, copies = (table.column(c).to_numpy().tobytes() for c in ("id", "copies"))
+        return table.select(keys).slice(0, 1).append_column("ids", pa.array([ids])).append_column(
+            "copies", pa.array([copies])).append_column("units", pa.array([b"".join(table.column("unit").to_pylist())]))
+
+    packed = kept(nodes.join(blocks, keys).withColumn("block", F.pmod(F.xxhash64("id"), "blocks")).groupBy(*keys, "block").applyInArrow(
+        pack, "label string, size int, crowded boolean, ids binary, copies binary, units binary")
+        .withColumn("name", F.monotonically_increasing_id()), "vector-blocks")
+    names = packed.select("label", "size", "crowded", "name")
+    pairs = kept(names.where("crowded").select("label", "size", F.col("name").alias("a")).join(
+        names.withColumnRenamed("name", "b"), ["label", "size"]).where("NOT crowded OR a <= b").select("a", "b"), "vector-block-pairs")
+
+    def meet(left: pa.Table, right: pa.Table) -> pa.Table:
+        (ids, copies, x), (others, weights, y) = (
+            (np.frombuffer(t.column("ids")[0].as_py(), np.int64), np.frombuffer(t.column("copies")[0].as_py(), np.int64),
+             np.frombuffer(t.column("units")[0].as_py(), np.float64).reshape(-1, t.column("size")[0].as_py() // 8)) for t in (left, right))
+        a, b = left.column("a")[0].as_py(), left.column("b")[0].as_py()
+        near = np.empty((len(ids), len(others)), bool)
+        more, back = np.zeros(len(ids)), np.zeros(len(others))
+        for at in range(0, len(ids), 512):
+            part = near[at:at + 512]
+            part[:] = x[at:at + 512] @ y.T >= COSINE
+            if a == b:
+                part[np.arange(len(part)), at + np.arange(len(part))] = False
+            linked = part.astype(np.float64)
+            more[at:at + 512] = linked @ weights
+            back += copies[at:at + 512] @ linked
+        rows, columns = _families(near)
+        family, first = np.unique(columns, return_index=True)
+        family, first = family[family >= 0], first[family >= 0]
+        # Each side is tied to a member of its own block, and these members to one another.
+        root = np.arange(len(others))
+        root[columns >= 0] = first[np.searchsorted(family, columns[columns >= 0])]
+        out = [(a, ids, more, np.where(rows < 0, np.arange(len(ids)), rows), ids[family], others[first])]
+        if a != b:
+            out.append((b, others, back, root, ids[:0], ids[:0]))
+        return pa.table({n: pa.array([v if n == "name" else v.astype(np.int64).tobytes() for v in c])
+                         for n, c in zip(("name", "ids", "more", "root", "heads", "tails"), zip(*out))})
+
+    def total(table: pa.Table) -> pa.Table:
+        ids, more, roots, heads, tails = ([np.frombuffer(v, np.int64) for v in table.column(c).to_pylist()]
+                                          for c in ("ids", "more", "root", "heads", "tails"))
+        least, before = np.arange(len(ids[0])), None
+        while before is None or (least != before).any():
+            before = least
+            for root in roots:
+                lower = least.copy()
+                np.minimum.at(lower, root, least)
+                least = lower[root]
+        heads, tails = np.concatenate(heads), np.concatenate(tails)
+        return pa.table({"a": np.concatenate([ids[0], heads]), "b": np.concatenate([ids[0][least], tails]),
+                         "more": np.concatenate([np.sum(more, axis=0), np.zeros(len(heads), np.int64)])})
+
+    columns = ("a", "b", "size", "ids", "copies", "units")
+    left, right = (packed.join(pairs.withColumn("name", F.col(side)), "name").select(*columns).toDF(*columns) for side in "ab")
+    return kept(left.groupBy("a", "b").cogroup(right.groupBy("a", "b")).applyInArrow(
+        meet, "name long, ids binary, more binary, root binary, heads binary, tails binary")
+        .groupBy("name").applyInArrow(total, "a long, b long, more long"), "counted-links")
+
+
+def link(vectors: DataFrame, key: str = "vec_id", vector: str = "embedding",
+         label: str = "label") -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(every row with its node, links between nodes in both directions, counted links of crowded nodes)."""
     rows = kept(_nodes(vectors, key, vector, label), "vectors")
     nodes = kept(rows.where("digest IS NOT NULL").groupBy("digest").agg(
         F.min("id").alias("first"), F.count("*").alias("copies"), F.first("label").alias("label"),
         F.first("unit").alias("unit")).withColumn("id", F.monotonically_increasing_id()), "vector-nodes")
     largest = nodes.groupBy("label").count().agg(F.max("count")).first()[0] or 0
     bits = max(1, (largest // BUCKET).bit_length())
+    crowd = kept(_crowded(nodes, bits), "crowded-vectors")
+    others = kept(nodes.join(crowd, "id", "left_anti"), "other-vectors")
     edges = None
     for turn in range(ROUNDS):
-        fresh = _blocks(_buckets(nodes, bits, turn), "label", "code", seed=turn)
+        fresh = _blocks(_buckets(others, bits, turn), "label", "code", seed=turn)
         edges = kept(_listed(fresh if edges is None else fresh.union(edges)), "neighbours")
         # A few entries of each list, others in each round, are enough to travel by: a large
         # family of copies is found through its members' lists without all of them meeting anew.
         some = Window.partitionBy("a").orderBy(F.xxhash64("b", F.lit(turn)), "b")
         ways = edges.withColumn("r", F.row_number().over(some)).where(F.col("r") <= 2 * TRAVEL)
         meet = ways.select(F.col("a").alias("via"), F.col("b").alias("id")).union(ways.select("b", "a")).distinct()
-        around = meet.join(nodes.select("id", "unit"), "id")
+        around = meet.join(others.select("id", "unit"), "id")
         edges = kept(_listed(_blocks(around, "via", seed=turn).union(edges)), "neighbours")
-        if _audit(nodes, edges) >= RECALL:
+        if _audit(others, edges) >= RECALL:
             break
+    else:
+        crowd, edges = nodes.select("id"), edges.limit(0)
     return rows.join(nodes.select("digest", "copies", "first", F.col("id").alias("node")), "digest", "left"), \
-        edges.where(F.col("cosine") >= COSINE).select("a", "b")
+        edges.where(F.col("cosine") >= COSINE).select("a", "b"), _counted(nodes, crowd)
 
 
 def near_duplicates(vectors: DataFrame) -> DataFrame:
     """vec_id, n_links, component_id and kept of every vector."""
-    rows, links = link(vectors)
+    rows, links, counted = link(vectors)
     rows = kept(rows.select("id", "node", "copies", "first"), "vector-rows")
     nodes = rows.where("node IS NOT NULL").select("node", "copies", "first").distinct()
-    named = links.join(nodes.select(F.col("node").alias("b"), "copies", F.col("first").alias("other")), "b")
+    listed = links.join(nodes.select(F.col("node").alias("b"), "copies"), "b").select("a", "copies")
+    counts = listed.union(counted.select("a", "more")).groupBy(F.col("a").alias("node")).agg(F.sum("copies").alias("more"))
+    named = links.union(counted.where("a != b").select("a", "b")).join(
+        nodes.select(F.col("node").alias("b"), F.col("first").alias("other")), "b")
     named = named.join(nodes.select(F.col("node").alias("a"), "first"), "a")
-    counts = named.groupBy(F.col("a").alias("node")).agg(F.sum("copies").alias("more"))
     label = components(named.select(F.col("first").alias("a"), F.col("other").alias("b"))).withColumnRenamed("id", "first")
     component = F.coalesce("component_id", "first", "id")
     return (rows.join(counts, "node", "left").join(label, "first", "left")
