@@ -109,6 +109,15 @@ def test_texts_without_repeats_stay_valid(documents):
     assert all("�" not in (t or "") for t in kept.values())
 
 
+def test_rows_of_one_doc_id_keep_their_own_texts(spark):
+    rng = random.Random(4)
+    passage, tail, other = (sentence(rng, 40) for _ in range(3))
+    texts = [(1, passage), (2, passage + "|" + tail), (2, other), (2, other)]
+    table = spark.createDataFrame([(i, text, None, None, 0, None, None) for i, text in texts], SCHEMA)
+    got = sorted((r.doc_id, r.text) for r in repeats.without_repeats(table).collect())
+    assert got == sorted([(1, passage), (2, "|" + tail), (2, other), (2, other)])
+
+
 def test_targets_share_everything_and_stop_at_three_passes():
     got = mixing.targets([100, 1000, 0, 50], [5, 2, 1, 5])
     assert got == [300.0, 700.0, 0.0, 150.0]

@@ -13,11 +13,13 @@ doc_id; strings are judged on the input. The steps:
 3. The covered runs go back to their documents, which drop them.
 
 Null texts count as empty. Rows without a doc_id are left out. Rows that share a doc_id
-never repeat one another, and share the runs found in any of them.
+never repeat one another; each of their texts loses its own runs only.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 import numpy as np
 import pyarrow as pa
 import zstandard
@@ -90,8 +92,21 @@ def _texts(blobs: list[bytes]):
     return pa.array([unpack.decompress(b) for b in blobs], pa.binary()).cast(pa.string())
 
 
+def _versions(ids: np.ndarray, blobs: list[bytes]) -> np.ndarray:
+    """Per row the place of its text among the different texts of its doc_id."""
+    out = np.zeros(len(ids), np.int64)
+    _, of, rows = np.unique(ids, return_inverse=True, return_counts=True)
+    texts: dict[int, list[int]] = {}
+    for row in np.flatnonzero(rows[of] > 1).tolist():
+        texts.setdefault(int(of[row]), []).append(row)
+    for own in texts.values():
+        place = {blob: k for k, blob in enumerate(sorted({blobs[row] for row in own}))}
+        out[own] = [place[blobs[row]] for row in own]
+    return out
+
+
 def removals(documents: DataFrame) -> DataFrame:
-    """doc_id, n_bytes, the removed runs (``starts``, ``ends``) and the bytes ``kept`` of every document."""
+    """doc_id, n_bytes, the removed runs (``starts``, ``ends``), the bytes ``kept`` and the text's MD5 ``digest`` of every document."""
     documents = documents.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
     parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     to_part = lambda anchor: (utf8.mix(anchor.view(np.uint64)) % np.uint64(parts)).astype(np.int64)
@@ -153,17 +168,18 @@ def removals(documents: DataFrame) -> DataFrame:
         ids, out = texts.column("doc_id").to_numpy(), []
         squeeze = zstandard.ZstdCompressor(level=3)
         blobs = texts.column("packed").to_pylist()
+        versions = _versions(ids, blobs)
         for at in range(0, len(blobs), 2000):
             for row, data, offsets in utf8.chunks(_texts(blobs[at:at + 2000])):
                 text, anchor, first, end, content = _pieces(data, offsets)
-                doc = ids[at + row + text]
+                doc, version = ids[at + row + text], versions[at + row + text]
                 key = utf8.mix(anchor.view(np.uint64)) + doc.view(np.uint64)
                 held = np.flatnonzero(known[np.minimum(np.searchsorted(known, key), len(known) - 1)] == key) if len(known) else []
                 if not len(held):
                     continue
-                content, first, end, doc = content[held], first[held], end[held], doc[held]
+                content, first, end, doc, version = content[held], first[held], end[held], doc[held], version[held]
                 bin_of = (utf8.mix(anchor[held].view(np.uint64)) // np.uint64(parts) % np.uint64(BINS)).astype(np.int64)
-                for part, own, places in by(to_part(anchor[held]), content, doc, first - offsets[text[held]]):
+                for part, own, places in by(to_part(anchor[held]), content, doc, version, first - offsets[text[held]]):
                     _, one = np.unique(content[own], return_index=True)
                     a, b = first[own][one], end[own][one]
                     spread = np.repeat(a - np.concatenate([[0], np.cumsum(b - a)[:-1]]), b - a) + np.arange((b - a).sum())
@@ -174,7 +190,7 @@ def removals(documents: DataFrame) -> DataFrame:
 
     def compare(table: pa.Table) -> pa.Table:
         """The runs of each document that an earlier one holds, among the pieces of this partition."""
-        content, doc, first = unpacked(table.column("places").to_pylist(), 3)
+        content, doc, version, first = unpacked(table.column("places").to_pylist(), 4)
         sizes = table.column("sizes").to_pylist()
         name, size, bin_of = unpacked(sizes, 3)
         unpack = zstandard.ZstdDecompressor()
@@ -205,34 +221,36 @@ def removals(documents: DataFrame) -> DataFrame:
         a = np.flatnonzero(new)
         b = np.concatenate([a[1:], [len(owner)]])[:len(a)] - 1
         who = doc[owner[a]]
-        return pa.table({"home": pa.array(who % parts, pa.int32()), "doc": who, "first": place[a], "last": place[b] + LENGTH})
+        return pa.table({"home": pa.array(who % parts, pa.int32()), "doc": who, "version": version[owner[a]], "first": place[a], "last": place[b] + LENGTH})
 
     def drop(texts: pa.Table, runs: pa.Table) -> pa.Table:
-        doc, start, end = (runs.column(name).to_numpy() for name in ("doc", "first", "last"))
-        order = np.lexsort((start, doc))
-        doc, start, end = doc[order], start[order], end[order]
-        ids, unpack, out = texts.column("doc_id").to_pylist(), zstandard.ZstdDecompressor(), []
-        for i, blob in zip(ids, texts.column("packed").to_pylist()):
+        doc, version, start, end = (runs.column(name).to_numpy() for name in ("doc", "version", "first", "last"))
+        order = np.lexsort((start, version, doc))
+        doc, version, start, end = doc[order], version[order], start[order], end[order]
+        ids, blobs, unpack, out = texts.column("doc_id").to_numpy(), texts.column("packed").to_pylist(), zstandard.ZstdDecompressor(), []
+        for i, own, blob in zip(ids.tolist(), _versions(ids, blobs).tolist(), blobs):
             text = np.frombuffer(unpack.decompress(blob), np.uint8)
             a, b = np.searchsorted(doc, i), np.searchsorted(doc, i, "right")
+            a, b = a + np.searchsorted(version[a:b], own), a + np.searchsorted(version[a:b], own, "right")
             edge = np.zeros(len(text) + 1, np.int32)
             np.add.at(edge, np.minimum(start[a:b], len(text)), 1)
             np.add.at(edge, np.minimum(end[a:b], len(text)), -1)
             gone = np.concatenate([[False], np.cumsum(edge[:-1]) > 0, [False]])
             turns = np.flatnonzero(gone[1:] != gone[:-1])
-            out.append((i, len(text), turns[::2].tolist(), turns[1::2].tolist(), text[~gone[1:-1]].tobytes()))
-        columns = zip(*out) if out else ((),) * 5
-        kinds = (pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary())
-        return pa.table({n: pa.array(c, t) for n, c, t in zip(("doc_id", "n_bytes", "starts", "ends", "kept"), columns, kinds)})
+            out.append((i, len(text), turns[::2].tolist(), turns[1::2].tolist(), text[~gone[1:-1]].tobytes(),
+                        hashlib.md5(text).hexdigest()))
+        columns = zip(*out) if out else ((),) * 6
+        kinds = (pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary(), pa.string())
+        return pa.table({n: pa.array(c, t) for n, c, t in zip(("doc_id", "n_bytes", "starts", "ends", "kept", "digest"), columns, kinds)})
 
     texts = documents.mapInArrow(pack, "at int, doc_id long, packed binary").repartition("at")
     shared = (documents.mapInArrow(anchors, "part int, seen binary, shared binary").groupBy("part")
               .applyInArrow(repeated, "home int, shared binary"))
     pieces = texts.groupBy("at").cogroup(shared.groupBy("home")).applyInArrow(
         cut, "part int, places binary, sizes binary, bytes binary")
-    runs = pieces.groupBy("part").applyInArrow(compare, "home int, doc long, first long, last long")
+    runs = pieces.groupBy("part").applyInArrow(compare, "home int, doc long, version long, first long, last long")
     return texts.groupBy("at").cogroup(runs.groupBy("home")).applyInArrow(
-        drop, "doc_id long, n_bytes long, starts array<long>, ends array<long>, kept binary")
+        drop, "doc_id long, n_bytes long, starts array<long>, ends array<long>, kept binary, digest string")
 
 
 def _earliest_windows(data: np.ndarray, begin: np.ndarray, size: np.ndarray, earliest: np.ndarray) -> np.ndarray:
@@ -268,11 +286,14 @@ def without_repeats(documents: DataFrame) -> DataFrame:
 
     A character that loses some of its bytes goes as a whole; texts that lose everything stay, empty.
     """
-    kept = removals(documents).select(F.col("doc_id").alias("__id"), F.try_validate_utf8(F.col("kept").cast("string")).alias("__whole"),
-                                      F.make_valid_utf8(F.col("kept").cast("string")).alias("__kept")).dropDuplicates(["__id"])
+    kept = removals(documents).select(F.col("doc_id").alias("__id"), F.col("digest").alias("__digest"),
+                                      F.try_validate_utf8(F.col("kept").cast("string")).alias("__whole"),
+                                      F.make_valid_utf8(F.col("kept").cast("string")).alias("__kept")).dropDuplicates(["__id", "__digest"])
     text = F.coalesce("__whole", F.translate("__kept", "�", ""), F.col("text"))
     new = {"text": text, "n_chars": F.length(text).cast("long")}
-    joined = documents.join(kept, F.col("doc_id") == F.col("__id"), "left")
+    # Rows that share a doc_id can hold different texts.
+    same = (F.col("doc_id") == F.col("__id")) & (F.md5(F.coalesce("text", F.lit("")).cast("binary")) == F.col("__digest"))
+    joined = documents.join(kept, same, "left")
     return joined.select([new[c].alias(c) if c in new else F.col(c) for c in documents.columns])
 
 
