@@ -168,3 +168,10 @@ def test_clusters_are_a_fixed_point(spark, small_dir):
                                         ("relational", "relat"), ("generously", "generous"), ("sky", "sky"), ("cried", "cri")])
 def test_known_stems(word, stem):
     assert stem_of(word) == stem
+
+
+def test_partial_dependence_covers_all_features(spark, small_dir):
+    from wardline.plans import explain, scoring
+
+    found = {r.feature for r in explain.partial_dependence(spark, small_dir).select("feature").distinct().collect()}
+    assert found == set(scoring.fitted(spark, small_dir).features)
