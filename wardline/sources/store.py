@@ -59,4 +59,4 @@ def publish(df: DataFrame, path: str, sort_by: list[str] | None = None) -> DataF
     if sort_by:
         df = df.sortWithinPartitions(*sort_by)
     target = write_version(df, path)
-    return df.sparkSession.read.parquet(target)
+    return df.sparkSession.read.schema(df.schema).parquet(target)
