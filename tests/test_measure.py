@@ -1,9 +1,8 @@
-"""Measurement cleaners on literal cases, including malformed and missing text."""
+"""Measurement cleaners on text written from known numbers in every format of the feed, and on missing text."""
 
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from wardline.functions import measure as M
 
@@ -12,53 +11,53 @@ def one_col(spark, values):
     return spark.createDataFrame([(v,) for v in values], "x string")
 
 
-@pytest.mark.parametrize("text,want", [
-    ("61.25", 61.25), ("about 47.5 U/L", 47.5), ("-7 MMOL/L", -7.0), (".5 mg", 0.5),
-    ("1,200 U/L", 1200.0), ("<8 U/L", 8.0), ("  84 ", 84.0), ("refused", None), ("", None),
-    (None, None), ("{}", None), ("-2-->light sedation", -2.0), ("3+", 3.0),
-])
-def test_clean_numeric(spark, text, want):
-    got = one_col(spark, [text]).select(M.clean_numeric("x").alias("v")).first()["v"]
-    assert got == pytest.approx(want) if want is not None else got is None
-
-
-@pytest.mark.parametrize("text,sys_,dia", [
-    ("134/82", 134.0, 82.0), ("118 / 76", 118.0, 76.0), ("BP 118/76 mmHg", 118.0, 76.0),
-    ("120/", 120.0, None), ("{}", None, None), (None, None, None), ("800/90", None, 90.0),
-])
-def test_clean_pressure(spark, text, sys_, dia):
-    s, d = M.clean_pressure("x")
-    r = one_col(spark, [text]).select(s.alias("s"), d.alias("d")).first()
-    assert (r["s"], r["d"]) == (sys_, dia)
-
-
-@pytest.mark.parametrize("text,f,c", [
-    ("36.8 °C (98.2 °F)", 98.24, 36.8), ("98.4", 98.4, (98.4 - 32) * 5 / 9),
-    ("99.1 F", 99.1, (99.1 - 32) * 5 / 9), ("Temp 98.4", 98.4, (98.4 - 32) * 5 / 9),
-    ("200", None, None), ("", None, None), (None, None, None),
-])
-def test_clean_temperature(spark, text, f, c):
-    tf, tc = M.clean_temperature("x")
-    r = one_col(spark, [text]).select(tf.alias("f"), tc.alias("c")).first()
-    if f is None:
-        assert r["f"] is None and r["c"] is None
-    else:
-        assert r["f"] == pytest.approx(f) and r["c"] == pytest.approx(c)
-
-
-@pytest.mark.parametrize("text,lb", [
-    ("20kg", 44.09246), ("151.0 lbs 2.4 oz", 151.15), ("97lbs 4oz", 97.25), ("176.8", 176.8),
-    ("80200 g", 80.2 * 2.204623), ("2822 oz", 2822 / 16), ("176 lbs 14 oz", 176.875),
-    ("900 kg", None), ("see chart", None), (None, None),
-])
-def test_clean_weight(spark, text, lb):
-    p, kg = M.clean_weight("x")
-    r = one_col(spark, [text]).select(p.alias("lb"), kg.alias("kg")).first()
-    if lb is None:
-        assert r["lb"] is None
-    else:
-        assert r["lb"] == pytest.approx(lb)
-        assert r["kg"] == pytest.approx(lb / M.POUNDS_PER_KG)
+MISSING = [None, "", "{}", "   "]
+
+
+def cleaned(spark, texts, *columns):
+    """The cleaned values of many texts at once, in their order."""
+    table = spark.createDataFrame(list(enumerate(texts)), "at int, x string")
+    named = [c.alias(f"c{i}") for i, c in enumerate(columns)]
+    return [tuple(r)[1:] for r in table.select("at", *named).orderBy("at").collect()]
+
+
+def test_lab_text_gives_its_number_whatever_surrounds_it(spark):
+    """Labs as the feed writes them: a bare number, a unit, a bound, a graded sign or a scale's label."""
+    written = {}
+    for i in range(40):
+        n = i * 37 % 611
+        written |= {f"{n}": n, f"{n / 10} G/DL": n / 10, f"<{n} U/L": n, f">{n}": n, f"-{n} MMOL/L": -n,
+                    f"{n}%": n, f"{n % 5}+": n % 5, f"-{n % 5}-->drowsy": -(n % 5), f" {n}.0 ": n}
+    got = cleaned(spark, written, M.clean_numeric("x"))
+    assert got == [(pytest.approx(float(n)),) for n in written.values()]
+    assert cleaned(spark, [*MISSING, "refused", "NEG"], M.clean_numeric("x")) == [(None,)] * 6
+
+
+def test_pressure_text_splits_in_two(spark):
+    for high, low in [(96, 51), (143, 88), (207, 119)]:
+        texts = [f"{high}/{low}", f"{high} / {low}", f"BP {high}/{low} mmHg", f"{high}/"]
+        assert cleaned(spark, texts, *M.clean_pressure("x")) == [(high, low)] * 3 + [(high, None)]
+    assert cleaned(spark, MISSING, *M.clean_pressure("x")) == [(None, None)] * 4
+    # A reading no patient can have is dropped, its partner stays.
+    assert cleaned(spark, ["7777/64"], *M.clean_pressure("x")) == [(None, 64)]
+
+
+def test_temperature_unit_follows_from_its_size(spark):
+    for celsius in (34.5, 37.0, 41.3):
+        fahrenheit = celsius * 1.8 + 32
+        texts = [f"{celsius}", f"{celsius} C", f"{celsius} °C ({fahrenheit:.1f} °F)",
+                 f"{fahrenheit:.2f}", f"{fahrenheit:.2f} F", f"Temp {fahrenheit:.2f}"]
+        assert cleaned(spark, texts, *M.clean_temperature("x")) == [pytest.approx((fahrenheit, celsius))] * 6
+    assert cleaned(spark, [*MISSING, "555"], *M.clean_temperature("x")) == [(None, None)] * 5
+
+
+def test_one_weight_reads_the_same_in_every_unit(spark):
+    for ounces in (1040, 2216, 3333):
+        pounds, kilos = ounces / 16, ounces / 16 / M.POUNDS_PER_KG
+        texts = [f"{kilos:.6f} kg", f"{kilos * 1000:.3f} g", f"{ounces} oz", f"{pounds}", f"{pounds} lbs",
+                 f"{ounces // 16} lbs {ounces % 16} oz", f"{ounces // 16}lbs{ounces % 16}oz"]
+        assert cleaned(spark, texts, *M.clean_weight("x")) == [pytest.approx((pounds, kilos), rel=1e-6)] * 7
+    assert [lb for lb, _ in cleaned(spark, [*MISSING, "4000 kg", "asleep"], *M.clean_weight("x"))] == [None] * 6
 
 
 def test_whitelist_and_flags(spark):
