@@ -264,32 +264,22 @@ def risk_score_batch(spark: SparkSession, base: str, n: int = TOP_N) -> DataFram
     after a stop gives the same rows.
     """
     b = fitted(spark, base)
-    disp = F.create_map(*[x for name, v in display_columns() for x in (F.lit(name), v)])
-    scored = scored_features(spark, base, b, keep=["patient_id", "department_id"],
-                             raw_extra={"_display": disp})
-    leaves = B.leaves(spark, bundle_path(spark, base), b)
-    feats = b.features
-    contrib = TR.contribution_frame(
-        scored, KEY, [B.input_name(f) for f in feats], leaves,
-        passthrough=["patient_id", "department_id", "probability", "_display"], top_n=n)
+    texts, feats = dict(display_columns()), b.features
+    shown = F.array(*[texts.get(f, texts.get(DISPLAY_SOURCE.get(f), F.lit("derived"))) for f in feats])
+    scored = scored_features(spark, base, b, keep=["patient_id", "department_id"], raw_extra={"_shown": shown})
+    top = TR.top_frame(scored, [B.input_name(f) for f in feats], B.leaves(spark, bundle_path(spark, base), b),
+                       [*KEY, "patient_id", "department_id", "probability"], "_shown", n)
     names = F.array(*[F.lit(f) for f in feats])
-    rows = F.arrays_zip(names.alias("feature"), F.col("contributions").alias("contribution"))
-    pct = percent_of_total(rows)
-    source = F.create_map(*[F.lit(x) for kv in DISPLAY_SOURCE.items() for x in kv])
-    shown_top = F.transform("top_idx", lambda i: F.struct(
-        F.element_at(names, i + 1).alias("feature"),
-        F.element_at(pct, i + 1)["percent"].alias("percent"),
-        F.coalesce(F.try_element_at(F.col("_display"), F.element_at(names, i + 1)),
-                   F.try_element_at(F.col("_display"),
-                                    F.try_element_at(source, F.element_at(names, i + 1))),
-                   F.lit("derived")).alias("display")))
+    share = lambda s: F.bround(F.try_divide(100 * F.abs(s["contribution"]), F.nullif("total", F.lit(0.0))), 1)
+    features = F.transform("top", lambda s: F.struct(
+        F.element_at(names, s["at"] + 1).alias("feature"), share(s).alias("percent"), s["shown"].alias("display")))
     dept = read_table(spark, base, "departments").select("department_id", "department_name",
                                                          "unit_type")
-    out = contrib.join(F.broadcast(dept), "department_id", "left").select(
+    out = top.join(dept, "department_id", "left").select(
         *KEY, "patient_id", "department_id", "department_name", "unit_type",
         F.lit(b.name).alias("model_name"), "probability",
         rank_of(F.col("probability"), b.meta["rank_edges"]).alias("rank"),
-        shown_top.alias("top_features"))
+        features.alias("top_features"))
     return store.publish(out, output_path(spark, "risk_scores", base), sort_by=KEY)
 
 
