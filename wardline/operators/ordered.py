@@ -3,11 +3,10 @@
 Curves, exact quantiles, row numbers and contiguous folds all need a running
 total along an order. A window with only ``orderBy`` (or ``partitionBy`` on a
 few model names) would put a whole group into one task. Instead, rows are cut
-into contiguous range buckets by approximate quantiles of the order key, every
+into contiguous range buckets by quantiles of the order key's values, every
 bucket is totalled, the bucket totals (a small table) get exclusive offsets,
 and the running total inside each bucket is a window partitioned by
-(group, bucket). The edges come from one approximate-quantile aggregate in the
-same plan, so no extra pass over the data is needed to size the buckets.
+(group, bucket).
 """
 
 from __future__ import annotations
@@ -20,6 +19,7 @@ from pyspark.sql import functions as F
 # each ordered group into more, smaller window tasks.
 BUCKETS_PER_PARTITION = 4
 MIN_BUCKETS = 64
+VALUES_PER_BUCKET = 50
 
 
 def default_buckets(df: DataFrame) -> int:
@@ -36,18 +36,22 @@ def _grouped(df: DataFrame, groups: list[str]) -> tuple[DataFrame, list[str]]:
 def add_buckets(df: DataFrame, groups: list[str], key: str, buckets: int | None = None) -> DataFrame:
     """Add ``_b``: a contiguous range bucket of the numeric ``key`` within each group.
 
-    Equal keys always share a bucket. Bucket edges are approximate quantiles
-    computed per group, a table of at most groups x buckets values. A row's
-    bucket is the number of edges below its key, found by a binary search of
-    native ``try_element_at`` steps (log2 of the bucket count per row).
+    Equal keys always share a bucket. The edges are weighted quantiles of the key's
+    distinct values, or of a hashed sample of these where a group has more than
+    ``VALUES_PER_BUCKET`` per bucket. So no task sees more of a group than that, and the
+    same rows always give the same edges. The sample only evens out the buckets' sizes;
+    results do not depend on it. A row's bucket is the number of edges below its key,
+    found by a binary search of native ``try_element_at`` steps.
     """
     buckets = buckets or default_buckets(df)
     if buckets <= 1:
         return df.withColumn("_b", F.lit(0))
     probs = [i / buckets for i in range(1, buckets)]
-    edges = df.groupBy(*groups).agg(
-        F.percentile_approx(F.col(key).cast("double"), probs, max(10_000, 20 * buckets))
-        .alias("_edges"))
+    values = df.groupBy(*groups, F.col(key).cast("double").alias("_x")).agg(F.count(F.lit(1)).alias("_n"))
+    sizes = values.groupBy(*groups).agg(F.count(F.lit(1)).alias("_values"))
+    share = F.pmod(F.xxhash64("_x"), F.lit(1 << 31)) / (1 << 31)
+    edges = (values.join(sizes, groups).where(share * F.col("_values") < VALUES_PER_BUCKET * buckets)
+             .groupBy(*groups).agg(F.percentile("_x", probs, F.col("_n")).alias("_edges")))
     out = df.join(edges, groups, "left")
     out = count_below(out, "_edges", F.col(key).cast("double"), len(probs), "_b")
     return out.drop("_edges")
