@@ -38,7 +38,7 @@ def texts() -> list[str | None]:
 
 @pytest.fixture(scope="module")
 def documents(spark, texts):
-    rows = [(i * 7 % 1009, t, None if i % 5 == 0 else "en", None if i % 4 == 0 else f"s{i % 3}", len(t or ""), "x", "y")
+    rows = [(i * 7 % 1009 - 400, t, None if i % 5 == 0 else "en", None if i % 4 == 0 else f"s{i % 3}", len(t or ""), "x", "y")
             for i, t in enumerate(texts)]
     return spark.createDataFrame(rows, SCHEMA).repartition(5)
 

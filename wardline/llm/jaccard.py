@@ -94,7 +94,7 @@ def _possible(documents: DataFrame) -> DataFrame:
         alone = new & np.concatenate([new[1:], [True]])
         shared = np.bincount(owner[~alone], minlength=len(ids))
         # A shingle that is shared here travels once, without a document.
-        docs = np.where(alone, ids[owner], -1)[new]
+        docs = np.where(alone, ids[owner], utf8.SHARED)[new]
         h = h[new]
         part = (h // width).astype(np.int64)
         rest = (h % width >> np.uint64(max(0, int(width).bit_length() - 32))).astype(np.uint32)
@@ -126,7 +126,7 @@ def _possible(documents: DataFrame) -> DataFrame:
         hashes, docs = hashes[order], docs[order]
         new = np.concatenate([[True], hashes[1:] != hashes[:-1]]) if len(hashes) else np.zeros(0, bool)
         alone = new & np.concatenate([new[1:], [True]]) if len(hashes) else new
-        ids, n = np.unique(docs[~alone & (docs >= 0)], return_counts=True)
+        ids, n = np.unique(docs[~alone & (docs != utf8.SHARED)], return_counts=True)
         stats = [np.frombuffer(x, np.int64).reshape(4, -1) for x in table.column("stats").to_pylist() if x]
         zero = np.zeros(len(ids), np.int64)
         found = np.concatenate([np.stack([ids, zero, zero, n]), *stats], axis=1)

@@ -137,7 +137,7 @@ def removals(documents: DataFrame) -> DataFrame:
             new = np.concatenate([[True], anchor[1:] != anchor[:-1]])[:len(anchor)]
             alone = new & np.concatenate([new[1:], [True]])[:len(anchor)]
             # What is shared within the batch is known here; one mark of it tells the other batches.
-            rows = [(k, b, None) for k, _, b in by(to_part(anchor[new]), anchor[new], np.where(alone, doc, -1)[new])]
+            rows = [(k, b, None) for k, _, b in by(to_part(anchor[new]), anchor[new], np.where(alone, doc, utf8.SHARED)[new])]
             rows += [(k, None, b) for k, _, b in by(doc[~alone] % parts, doc[~alone], anchor[~alone])]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
                 zip(*rows) if rows else ((),) * 3, (pa.int32(), pa.binary(), pa.binary()))], ["part", "seen", "shared"])
@@ -148,7 +148,7 @@ def removals(documents: DataFrame) -> DataFrame:
         anchor, doc = anchor[order], doc[order]
         new = np.concatenate([[True], anchor[1:] != anchor[:-1]])[:len(anchor)]
         alone = new & np.concatenate([new[1:], [True]])[:len(anchor)]
-        told = ~alone & (doc >= 0)
+        told = ~alone & (doc != utf8.SHARED)
         rows = [(k, b) for k, _, b in by(doc[told] % parts, doc[told], anchor[told])]
         rows += [(table.column("part")[0].as_py(), b) for b in table.column("shared").to_pylist() if b]
         home, shared = zip(*rows) if rows else ((), ())

@@ -15,6 +15,9 @@ import pyarrow.compute as pc
 
 CHUNK_BYTES = 1 << 21
 
+# Stands where several documents share something; smaller than any document's id.
+SHARED = np.iinfo(np.int64).min
+
 # Space, tab, line feed, vertical tab, form feed and carriage return end a word.
 IS_SPACE = np.zeros(256, bool)
 IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
