@@ -7,11 +7,15 @@ shuffled for a lookup.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest dimension this module will broadcast or inline, in rows.
+from wardline.operators.graph import Keep
+from wardline.operators.grid import nearest
+
+# Largest dimension this module will broadcast, and largest one it will write into a plan, in rows.
 BROADCAST_LIMIT = 200_000
+INLINE_LIMIT = 1_000
 
 
 def normalize_key(col) -> Column:
@@ -125,18 +129,17 @@ def nearest_by_counts(items: DataFrame, item_key: str, dictionary: DataFrame, di
                        F.sqrt(F.col("_b._d2").cast("double")).alias("distance"))
 
 
-def nearest_points(df: DataFrame, lat: str, lon: str, places: DataFrame, place_key: str,
-                   k: int = 3, limit: int = BROADCAST_LIMIT) -> DataFrame:
-    """The ``k`` places nearest to each row by Euclidean distance in degrees.
+def nearest_points(df: DataFrame, lat: str, lon: str, places: DataFrame, place_key: str, keep: Keep,
+                   k: int = 3, inline: int = INLINE_LIMIT) -> DataFrame:
+    """The ``k`` places nearest to each row by Euclidean distance in degrees, ties to the smaller key.
 
-    The places table is a bounded dimension: it is checked against ``limit``
-    and inlined into the plan as an array, so each row ranks all places in its
-    own task and no pair rows are materialised. Ties go to the smaller key.
+    Up to ``inline`` places travel inside the plan and each row ranks them all in its
+    own task. More places are searched through a grid, once per distinct location.
     Returns (rows..., rank, place_key, distance).
     """
-    n = places.count()
-    if n > limit:
-        raise ValueError(f"{n} places exceed the inline limit {limit}; use an approximate join")
+    columns = df.columns
+    if places.count() > inline:
+        return _nearest_on_grid(df, lat, lon, places, place_key, keep, k)
     key_type = dict(places.dtypes)[place_key]
     rows = places.select(place_key, "plat", "plon").collect()
     arr = F.array(*[F.struct(F.lit(r[0]).cast(key_type).alias("k"), F.lit(float(r[1])).alias("lat"),
@@ -146,5 +149,17 @@ def nearest_points(df: DataFrame, lat: str, lon: str, places: DataFrame, place_k
         p["k"].alias("k")))
     top = F.slice(F.array_sort(dist), 1, k)
     return df.select("*", F.posexplode(top).alias("_r", "_p")).select(
-        *df.columns, (F.col("_r") + 1).cast("int").alias("rank"), F.col("_p.k").alias(place_key),
+        *columns, (F.col("_r") + 1).cast("int").alias("rank"), F.col("_p.k").alias(place_key),
         F.col("_p.d").alias("distance"))
+
+
+def _nearest_on_grid(df: DataFrame, lat: str, lon: str, places: DataFrame, place_key: str, keep: Keep, k: int) -> DataFrame:
+    spots = df.select(F.col(lat).alias("lat"), F.col(lon).alias("lon")).dropna().distinct()
+    spots = keep(spots.withColumn("point", F.monotonically_increasing_id()), "spots")
+    at = places.select(F.col(place_key).alias("point"), F.col("plat").alias("lat"), F.col("plon").alias("lon"), F.lit(1).alias("weight"))
+    near = nearest(spots, at, ["lat", "lon"], k, keep, start=0.5)
+    exact = F.sqrt(F.pow(F.col("q_lat") - F.col("lat"), 2) + F.pow(F.col("q_lon") - F.col("lon"), 2))
+    order = Window.partitionBy("q_point").orderBy("distance", "point")
+    ranked = (near.withColumn("distance", exact).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+              .select("q_lat", "q_lon", "rank", F.col("point").alias(place_key), "distance"))
+    return df.join(ranked, (F.col(lat) == F.col("q_lat")) & (F.col(lon) == F.col("q_lon"))).drop("q_lat", "q_lon")

@@ -11,6 +11,8 @@ and the running total inside each bucket is a window partitioned by
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -119,6 +121,21 @@ def row_index(df: DataFrame, groups: list[str], order: list, key: str | None = N
                           exclusive=True)
 
 
+def sorted_index(values: DataFrame, column: str, keep: Callable[[DataFrame, str], DataFrame], name: str = "idx") -> DataFrame:
+    """The distinct ``column`` of ``values`` with its 0-based place in sorted order, of any sortable type.
+
+    Values are sorted in ranges, one per partition, and numbered within these. ``keep``
+    writes the ranges and reads them back, so that every step sees the same ones.
+    """
+    ranges = keep(values.select(column).distinct().repartitionByRange(column).withColumn("_part", F.spark_partition_id()), "ranges")
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)  # one row per partition
+    offsets = (ranges.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
+               .select("_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset")))
+    place = F.row_number().over(Window.partitionBy("_part").orderBy(column))
+    return (ranges.withColumn("_place", place).join(offsets, "_part")
+            .select(column, (F.col("_offset") + F.col("_place") - 1).cast("int").alias(name)))
+
+
 def exact_quantiles(df: DataFrame, groups: list[str], value: str, probs: list[float],
                     name: str = "quantiles") -> DataFrame:
     """Exact quantiles with linear interpolation between order statistics, per group.

@@ -9,6 +9,8 @@ from wardline.operators import current as C
 from wardline.operators import lookup as L
 from wardline.plans import sqlparts as S
 from wardline.sources import payload
+from wardline.session import output_path
+from wardline.sources import store
 from wardline.sources.tables import read_table
 
 UNKNOWN_HOMES = ["", "unknown", "9999999"]
@@ -64,13 +66,14 @@ def geocode(spark: SparkSession, base: str) -> DataFrame:
     return geocoded(spark, base)
 
 
-def knn_join(spark: SparkSession, base: str, k: int = 3) -> DataFrame:
+def knn_join(spark: SparkSession, base: str, k: int = 3, inline: int = L.INLINE_LIMIT) -> DataFrame:
     """The k departments nearest to each geocoded patient home."""
     homes = geocoded(spark, base).filter(F.col("latitude").isNotNull())
     zips = read_table(spark, base, "zip_locations")
     depts = read_table(spark, base, "departments").join(zips, "zip").select(
         "department_id", F.col("latitude").alias("plat"), F.col("longitude").alias("plon"))
-    out = L.nearest_points(homes, "latitude", "longitude", depts, "department_id", k)
+    out = L.nearest_points(homes, "latitude", "longitude", depts, "department_id",
+                           lambda df, name: store.publish(df, output_path(spark, f"knn_join/{name}", base)), k, inline)
     return out.select("patient_id", "rank", "department_id", "distance")
 
 

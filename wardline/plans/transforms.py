@@ -18,9 +18,10 @@ from wardline.functions import measure as M
 from wardline.functions import notes as N
 from wardline.models import dataset as D
 from wardline.operators import prep as P
-from wardline.operators.ordered import count_below, exact_quantiles
+from wardline.operators.ordered import count_below, exact_quantiles, sorted_index
 from wardline.plans import features as FE
-from wardline.sources import payload
+from wardline.session import output_path
+from wardline.sources import payload, store
 from wardline.sources.tables import read_table
 
 KEY = FE.KEY
@@ -159,18 +160,12 @@ def encode_labels(spark: SparkSession, base: str) -> DataFrame:
     notes = read_table(spark, base, "notes").select(
         "note_id", F.array_distinct(N.bullets(N.section(F.col("text"), "Symptoms"))).alias("labels"))
     pairs = notes.select("note_id", F.explode("labels").alias("label"))
-    idx = _sorted_index(pairs.select("label").distinct())
+    idx = sorted_index(pairs, "label", _vocabulary(spark, base, "encode_labels"), "label_index")
     return pairs.join(idx, "label").select("note_id", "label", "label_index")
 
 
-def _sorted_index(vocab: DataFrame) -> DataFrame:
-    """0-based position of each distinct ``label`` in sorted order.
-
-    The input is a vocabulary (distinct labels or feature names), small next
-    to the rows it indexes, so one sorted window over it is cheap.
-    """
-    ranked = vocab.withColumn("_r", F.rank().over(Window.orderBy("label")) - 1)
-    return ranked.select("label", F.col("_r").cast("int").alias("label_index"))
+def _vocabulary(spark: SparkSession, base: str, job: str):
+    return lambda df, name: store.publish(df, output_path(spark, f"{job}/{name}", base))
 
 
 def encode_map(spark: SparkSession, base: str) -> DataFrame:
@@ -182,8 +177,7 @@ def encode_map(spark: SparkSession, base: str) -> DataFrame:
                       F.when(num.isNotNull(), F.col("key"))
                       .otherwise(F.concat_ws("=", "key", "value")).alias("feature"),
                       F.coalesce(num, F.lit(1.0)).alias("value"))
-    idx = _sorted_index(feats.select(F.col("feature").alias("label")).distinct()) \
-        .withColumnRenamed("label", "feature").withColumnRenamed("label_index", "feature_index")
+    idx = sorted_index(feats, "feature", _vocabulary(spark, base, "encode_map"), "feature_index")
     return feats.join(idx, "feature").select("request_id", "feature", "feature_index", "value")
 
 
