@@ -226,26 +226,26 @@ def cluster_kmeans(spark: SparkSession, base: str, k: int = 4, seed: int = 5,
                    max_rounds: int = 500) -> DataFrame:
     """k-means clusters of standardised vitals, iterated to an exact fixed point.
 
-    MLlib's k-means gives starting centres; Lloyd rounds then continue in
-    Spark (assign to the nearest centre, move centres to member means) until
-    no row changes its cluster, so every row is in its nearest centre's cluster and every
-    centre is its members' mean; a run that does not get there is an error. Only k centres reach the driver per round; the
-    standardised table is written to the shared folder once so the rounds do
-    not recompute it.
+    Equal vital signs are merged into weighted points first, so a round reads no more
+    points than the measurements' resolution allows, however many rows there are.
+    MLlib's k-means gives starting centres; Lloyd rounds then continue in Spark (assign
+    to the nearest centre, move centres to member means) until no point changes its
+    cluster; a run that does not get there is an error. Only k centres reach the driver.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
 
     cols = SF.VITALS
     z = store.publish(standardized_vitals(spark, base), output_path(spark, "kmeans_input", base))
+    points = store.publish(z.groupBy(*cols).agg(F.count("*").cast("double").alias("weight")), output_path(spark, "kmeans_points", base))
     va = VectorAssembler(inputCols=cols, outputCol="_v")
-    model = KMeans(k=k, seed=seed, featuresCol="_v", maxIter=50).fit(va.transform(z))
+    model = KMeans(k=k, seed=seed, featuresCol="_v", weightCol="weight", maxIter=max_rounds, tol=1e-9).fit(va.transform(points))
     centres = [list(map(float, c)) for c in model.clusterCenters()]
     before = None
     for _ in range(max_rounds):
-        a = z.withColumn("cluster", _nearest(cols, centres))
+        a = points.withColumn("cluster", _nearest(cols, centres))
         changed = F.lit(True) if before is None else _nearest(cols, before) != F.col("cluster")
-        members = a.groupBy("cluster").agg(*[F.avg(c).alias(c) for c in cols],
+        members = a.groupBy("cluster").agg(*[(F.sum(F.col(c) * F.col("weight")) / F.sum("weight")).alias(c) for c in cols],
                                            F.max(changed).alias("_changed")).collect()
         if not any(r["_changed"] for r in members):
             break
