@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import numpy as np
 
 from tests.oracle import assert_same, duck
@@ -22,3 +24,11 @@ def test_later_arrivals_change_nothing():
     times, known = training.known_measures(hours * HOUR, received * HOUR, ids, np.array(values).T)
     assert (times / HOUR).tolist() == [0, 2, 4]
     assert known.tolist() == [[70, 5], [80, 5], [80, 9]]
+
+
+def test_each_quarter_learns_from_settled_labels_only(spark, mid_dir):
+    got = training.rolling_retrain(spark, mid_dir).collect()
+    hours = training.training_set(spark, mid_dir).select("snapshot_hour").toPandas()["snapshot_hour"]
+    assert [r.n_train for r in got] == [(hours <= r.quarter_start - dt.timedelta(hours=24)).sum() for r in got]
+    assert got[0].n_train == 0 and got[0].retrained_auc is None
+    assert all(r.retrained_auc > 0.9 and 0 < r.n_positive < r.n_obs for r in got[1:])

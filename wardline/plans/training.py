@@ -7,12 +7,18 @@ an hour of it, carried forward from the last hour that had a value.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from datetime import timedelta
+
 import numpy as np
 import pyarrow as pa
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.functions import measure as M
+from wardline.models import bundle as B
+from wardline.operators import metrics as MT
 from wardline.operators import snapshot_features as SF
 from wardline.operators.current import attach_labels, epoch_micros
 from wardline.plans import sqlparts as S
@@ -68,6 +74,39 @@ def training_set(spark: SparkSession, base: str) -> DataFrame:
     return store.publish(out, output_path(spark, "training_set", base))
 
 
+def rolling_retrain(spark: SparkSession, base: str, fit: Callable[..., PipelineModel] = B.train_logistic) -> DataFrame:
+    """Would a model retrained each quarter have ranked patients better than the deployed scores did?
+
+    For each quarter, a model is fitted on every hour of the training table whose label
+    was settled when the quarter began, and saved. Both it and the stored scores are
+    judged on the quarter's scored hours. An AUC is null where a set holds one class only.
+    """
+    table = training_set(spark, base)
+    out = output_path(spark, "rolling_retrain", base)
+    scores = read_table(spark, base, "score_log").where(F.col("score").isNotNull() & ~F.isnan("score"))
+    quarter = F.date_trunc("quarter", "snapshot_hour").cast("timestamp_ntz")
+    scored = store.publish(scores.select(*SF.KEY, "score").join(table, SF.KEY).withColumn("quarter_start", quarter), f"{out}/scored")
+    starts = [r.quarter_start for r in scored.select("quarter_start").distinct().orderBy("quarter_start").collect()]
+
+    judged, sizes = scored.select("quarter_start", "label", F.lit(None).cast("double").alias("probability")).limit(0), []
+    for start in starts:
+        train = table.where(F.col("snapshot_hour") <= F.lit(start - timedelta(hours=24)).cast("timestamp_ntz"))
+        n, positive = train.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
+        sizes.append((start, n))
+        if 0 < positive < n:
+            model = fit(train, MEASURES)
+            model.write().overwrite().save(f"{out}/models/{start:%Y-%m}")
+            seen = B.probability(model.transform(scored.where(F.col("quarter_start") == F.lit(start).cast("timestamp_ntz"))))
+            judged = judged.unionByName(seen.select("quarter_start", "label", "probability"))
+    judged = store.publish(judged, f"{out}/judged")
+    trained = spark.createDataFrame(sizes, "quarter_start timestamp_ntz, n_train long")
+    deployed = MT.auc(scored, ["quarter_start"]).select("quarter_start", F.col("auc").alias("deployed_auc"))
+    retrained = MT.auc(judged, ["quarter_start"], score="probability").select("quarter_start", F.col("auc").alias("retrained_auc"))
+    counts = scored.groupBy("quarter_start").agg(F.count("*").alias("n_obs"), F.sum("label").cast("long").alias("n_positive"))
+    return (trained.join(counts, "quarter_start").join(deployed, "quarter_start", "left").join(retrained, "quarter_start", "left")
+            .orderBy("quarter_start"))
+
+
 def _pressure(column: str, n: int) -> str:
     x = S.nth_number(column, n)
     return f"CASE WHEN {x} > 0 AND {x} < 700 THEN {x} END"
