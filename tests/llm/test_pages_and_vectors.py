@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import time
 
 import numpy as np
 import pytest
@@ -26,6 +27,45 @@ def test_broken_pages(page, text):
     assert article.main_text(page) == text
 
 
+# A made-up page that names nothing: no telling tags, classes or ids.
+PLAIN_PAGE = """<body><div><ul><li><a href=/a>Home</a><li><a href=/b>All the news of the day</a></ul></div>
+<div><div>Log in</div><div><h2>Harbour</h2><div><p>The harbour was built in the spring of that year, stone by stone.</p>
+<p>Ships came from the north and brought timber, salt and news of the long war.</p><p>Few stayed.</p></div>
+<div><p>A second storm took the lighthouse, and nobody in the village rebuilt it.</p></div></div>
+<div><h3>Read on</h3><a href=/c>Ten harbours that you should see before winter comes</a> <a href=/d>More</a></div></div>"""
+
+
+def test_density_finds_the_article_without_telling_names(monkeypatch):
+    want = ["Harbour", "The harbour was built in the spring of that year, stone by stone.",
+            "Ships came from the north and brought timber, salt and news of the long war.", "Few stayed.",
+            "A second storm took the lighthouse, and nobody in the village rebuilt it."]
+    assert article.main_text(PLAIN_PAGE).split("\n\n") == want
+    monkeypatch.setattr(article, "_densities", lambda page: ([1.0] * len(page.tag), [0] * len(page.tag)))
+    assert article.main_text(PLAIN_PAGE).split("\n\n") != want
+
+
+def test_a_page_of_links_is_kept():
+    assert article.main_text("<div><p><a href=x>One</a></p><p><a href=y>Two</a></p></div>") == "One\n\nTwo"
+
+
+@pytest.mark.parametrize("markup", ["<a ", '<a ">" ', "<div>", "<!", "<b><p>x", "<script>x</script", "<td><tr></b>", "<!-- ", "&"])
+def test_time_grows_with_the_page_only(markup):
+    """With quadratic time, a megabyte of any of these would take hours."""
+    start = time.process_time()
+    article.main_text(markup * (1_000_000 // len(markup)))
+    assert time.process_time() - start < 30
+
+
+def test_texts_of_a_table_of_pages(spark, tmp_path):
+    rows = [(1, "http://a", PLAIN_PAGE), (1, "http://a", PLAIN_PAGE), (2, None, None), (None, "u", "<p>b</p>")]
+    for name, part in (("some", rows), ("none", [])):
+        spark.createDataFrame(part, "page_id long, url string, html string").write.parquet(f"{tmp_path}/{name}/pages.parquet")
+    got = sorted(map(tuple, article.page_texts(spark, f"{tmp_path}/some").collect()), key=str)
+    want = [(i, url, article.main_text(html), len(article.main_text(html))) for i, url, html in rows]
+    assert got == sorted(want, key=str)
+    assert article.page_texts(spark, f"{tmp_path}/none").count() == 0
+
+
 def test_url_rules_and_verdicts(spark):
     rows = [(1, None, None), (2, "no scheme", None), (3, "HTTP://A.Org", None), (4, "http://x.Example.ORG/en/12?q#f", None),
             (5, "http://fr.com/fr/a", "host"), (6, "https://badexample.org/es/", None), (7, "http://ads-track.example.net/en/5", None),

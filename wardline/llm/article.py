@@ -1,19 +1,22 @@
 """Main text of HTML pages by composite text density.
 
-Every element gets a density: its characters per tag, lowered by the share of them
-that are links. The element whose children's densities sum highest is the core of the
-article. The lowest density on the way from it up to the body is the threshold that
-elements beside that way must reach to be kept too. Elements that are boilerplate by
-their tag, role, class or id (menus, adverts, forms, reader comments and the like)
-take no part.
+Every element gets a density: its characters outside links, per tag. The container
+whose children's densities sum highest is the core of the article and is kept whole.
+The lowest density on the way from it up to the body is the threshold that elements
+beside that way must reach to be kept too; a heading also stays when something that it
+heads does. Where all text is links, no density tells and every element is kept.
+
+What no density can tell apart from prose (adverts, forms, notices, reader comments and
+the like) is marked by its tag, role, class or id and takes no part.
 
 Null, empty and text-free pages give an empty text. Broken markup is read as browsers
-do: unclosed elements end with their parents and stray end tags are ignored.
+do: unclosed elements end with their parents, stray end tags are ignored, and so is a
+tag that the page ends in. If a quote is never closed, tags end at their first ``>``
+from there on. The time grows in proportion to the page, whatever its markup.
 """
 
 from __future__ import annotations
 
-import math
 import re
 from html import unescape
 
@@ -22,8 +25,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardline.llm.columns import with_batches
 
-MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+|[^>]*)>",
-                    re.DOTALL)
+OPENING = re.compile(r"<(?=[!?/a-zA-Z])")
+NAME = re.compile(r"/?([a-zA-Z][^\s/>]*)")
+# The rest of a tag: quoted values may hold a ">".
+REST = re.compile(r"(?:[^>\"']|\"[^\"]*\"|'[^']*')*+>")
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 HIDDEN = re.compile(r"\s(?:hidden|aria-hidden\s*=\s*[\"']?true)\b", re.IGNORECASE)
 
@@ -45,6 +50,8 @@ HINTS = {"ad", "ads", "advert", "adverts", "advertisement", "advertising", "spon
          "subscribe", "signup", "login", "share", "sharing", "social", "related", "recommended", "widget", "toolbar",
          "complementary", "contentinfo", "search"}
 ARTICLE = {"article", "main"}
+CONTAINERS = {"article", "body", "center", "div", "main", "section", "td"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 
 
 def _is_boilerplate(tag: str, attributes: str, within_article: bool) -> bool:
@@ -63,108 +70,136 @@ class _Page:
         self.tag, self.parent, self.dropped = ["body"], [0], [False]
         self.pieces: list[tuple[int, int, str]] = []  # element, block, text
         self.block = 0
-        stack, at = [0], 0
-        in_article = 0
+        self.stack = [0]
+        self.open: dict[str, list[int]] = {}  # by tag, and "" for all blocks: depths of the open elements
+        self.quotes_close = True
+        at = 0
         while at < len(html):
-            m = MARKUP.search(html, at)
-            self._text(stack[-1], html[at:m.start() if m else len(html)])
-            if not m:
-                break
-            at, tag = m.end(), (m[2] or "").lower()
-            if not tag:
-                continue
-            if m[1]:
-                self._close(stack, tag)
-                continue
-            if tag in RAW:
-                end = re.compile(f"</{re.escape(tag)}\\b[^>]*>", re.IGNORECASE).search(html, at)
-                at = end.end() if end else len(html)
-                continue
-            if tag in BLOCK:
-                self.block += 1
-                self._end(stack, {"p"}, {"table", "td", "th"})
-            if tag in ENDS:
-                self._end(stack, *ENDS[tag])
-            if tag in EMPTY or tag in CELL:
-                self.pieces.append((stack[-1], self.block, " "))
-            if tag in EMPTY or tag in ("html", "body"):
-                continue
-            top = stack[-1]
-            in_article = any(self.tag[i] in ARTICLE for i in stack) if tag == "header" or "header" in m[3] else 0
-            self.tag.append(tag)
-            self.parent.append(top)
-            self.dropped.append(self.dropped[top] or _is_boilerplate(tag, m[3], bool(in_article)))
-            if not m[3].endswith("/") or tag in BLOCK:
-                stack.append(len(self.tag) - 1)
-
-    def _text(self, element: int, text: str) -> None:
+            m = OPENING.search(html, at)
+            self._text(html[at:m.start() if m else len(html)])
+            at = self._markup(html, m.end()) if m else len(html)
+
+    def _markup(self, html: str, at: int) -> int:
+        """Read what follows a "<" and return where it ends."""
+        if html.startswith("!--", at):
+            end = html.find("-->", at + 3)
+            return end + 3 if end >= 0 else len(html)
+        name = NAME.match(html, at)
+        rest = REST.match(html, name.end()) if name and self.quotes_close else None
+        if name and not rest:
+            self.quotes_close = False
+        end = rest.end() if rest else html.find(">", at) + 1
+        if not end or not name:
+            return end or len(html)
+        tag = name[1].lower()
+        if html[at] == "/":
+            self._close(tag)
+        elif tag in RAW:
+            closing = re.compile(f"</{re.escape(tag)}\\b[^>]*>", re.IGNORECASE).search(html, end)
+            return closing.end() if closing else len(html)
+        else:
+            self._start(tag, html[name.end():end - 1])
+        return end
+
+    def _text(self, text: str) -> None:
         if text:
-            self.pieces.append((element, self.block, text))
-
-    def _end(self, stack: list[int], tags: set[str], barrier: set[str]) -> None:
-        for depth in range(len(stack) - 1, 0, -1):
-            tag = self.tag[stack[depth]]
-            if tag in tags:
-                del stack[depth:]
-                return
-            if tag in barrier:
-                return
-
-    def _close(self, stack: list[int], tag: str) -> None:
+            self.pieces.append((self.stack[-1], self.block, text))
+
+    def _start(self, tag: str, attributes: str) -> None:
         if tag in BLOCK:
             self.block += 1
-        for depth in range(len(stack) - 1, 0, -1):
-            other = self.tag[stack[depth]]
-            if other == tag:
-                del stack[depth:]
-                return
-            if tag not in BLOCK and tag not in CELL and other in BLOCK:
-                return
+            self._end({"p"}, {"table", "td", "th"})
+        if tag in ENDS:
+            self._end(*ENDS[tag])
+        if tag in EMPTY or tag in CELL:
+            self._text(" ")
+        if tag in EMPTY or tag in ("html", "body"):
+            return
+        top = self.stack[-1]
+        within_article = any(self.open.get(a) for a in ARTICLE)
+        self.tag.append(tag)
+        self.parent.append(top)
+        self.dropped.append(self.dropped[top] or _is_boilerplate(tag, attributes, within_article))
+        if not attributes.endswith("/") or tag in BLOCK:
+            for kind in (tag, "") if tag in BLOCK else (tag,):
+                self.open.setdefault(kind, []).append(len(self.stack))
+            self.stack.append(len(self.tag) - 1)
+
+    def _depth(self, tags: set[str]) -> int:
+        """Depth of the innermost open element among ``tags``; 0 without any."""
+        return max((self.open[t][-1] for t in tags if self.open.get(t)), default=0)
+
+    def _leave(self, depth: int) -> None:
+        while len(self.stack) > depth:
+            tag = self.tag[self.stack.pop()]
+            self.open[tag].pop()
+            if tag in BLOCK:
+                self.open[""].pop()
 
+    def _end(self, tags: set[str], barrier: set[str]) -> None:
+        depth = self._depth(tags)
+        if depth > self._depth(barrier - tags):
+            self._leave(depth)
 
-def _densities(page: _Page) -> list[float]:
+    def _close(self, tag: str) -> None:
+        if tag in BLOCK:
+            self.block += 1
+        depth = self._depth({tag})
+        if depth and (tag in BLOCK or tag in CELL or depth > self._depth({""})):
+            self._leave(depth)
+
+
+def _densities(page: _Page) -> tuple[list[float], list[int]]:
+    """Per element its characters outside links by its number of tags, and those directly in it."""
     n = len(page.tag)
-    chars, links, tags, link_tags = [0] * n, [0] * n, [1] * n, [0] * n
+    own, tags = [0] * n, [1] * n
     for element, _, text in page.pieces:
-        chars[element] += len(text.strip())
-    for i in range(n - 1, -1, -1):
-        if page.tag[i] == "a":
-            links[i], link_tags[i] = chars[i], tags[i]
-        if i and not page.dropped[i]:
-            p = page.parent[i]
-            chars[p] += chars[i]
-            links[p] += links[i]
-            tags[p] += tags[i]
-            link_tags[p] += link_tags[i]
-    everywhere = links[0] / max(chars[0], 1)
-    out = []
-    for c, l, t, k in zip(chars, links, tags, link_tags):
-        base = math.log(c / max(c - l, 1) * l + everywhere * c + math.e)
-        ratio = max(c, 1) / max(l, 1) * t / max(k, 1)
-        out.append(c / t * math.log(max(ratio, 1)) / math.log(max(base, 1.001)) if base > 1.001
-                   else c / t * math.log(max(ratio, 1)))
-    return out
+        own[element] += len(text.strip())
+    linked = [False] * n
+    for i in range(1, n):
+        linked[i] = page.tag[i] == "a" or linked[page.parent[i]]
+    own = [0 if link else c for c, link in zip(own, linked)]
+    chars = own.copy()
+    for i in range(n - 1, 0, -1):
+        chars[page.parent[i]] += chars[i]
+        tags[page.parent[i]] += tags[i]
+    return [c / t for c, t in zip(chars, tags)], own
+
+
+def _kept(page: _Page) -> list[bool]:
+    """Which elements belong to the article."""
+    density, own = _densities(page)
+    total = [float(c) for c in own]
+    for i in range(1, len(total)):
+        if not page.dropped[i]:
+            total[page.parent[i]] += density[i]
+    core = max((i for i in range(len(total)) if page.tag[i] in CONTAINERS and not page.dropped[i]),
+               key=lambda i: (total[i], i if total[i] else -i))
+    path = {core}
+    up = core
+    while up:
+        up = page.parent[up]
+        path.add(up)
+    threshold = min(density[i] for i in path)
+    # Elements beside the way to the core, last first, so that a heading knows what it heads.
+    chosen, heads = {}, {}
+    for i in range(len(total) - 1, 0, -1):
+        up = page.parent[i]
+        if up in path and not page.dropped[i]:
+            dense = i in path or not total[core] or density[i] >= threshold > 0
+            chosen[i] = dense or page.tag[i] in HEADINGS and heads.get(up, False)
+            heads[up] = chosen[i] or page.tag[i] not in HEADINGS and heads.get(up, False)
+    kept = [True] * len(total)
+    for i in range(1, len(total)):
+        up = page.parent[i]
+        kept[i] = kept[up] and not page.dropped[i] and (up == core or up not in path or chosen[i])
+    return kept
 
 
 def main_text(html: str | None) -> str:
     """The article of a page: its blocks in page order, joined by empty lines."""
     page = _Page(html or "")
-    density = _densities(page)
-    total = [0.0] * len(density)
-    for i in range(1, len(density)):
-        if not page.dropped[i]:
-            total[page.parent[i]] += density[i]
-    core = max(range(len(total)), key=lambda i: (not page.dropped[i], total[i], -i))
-    path = [core]
-    while path[-1]:
-        path.append(page.parent[path[-1]])
-    threshold = min(density[i] for i in path)
-    top = next((i for i in reversed(path) if page.tag[i] in ARTICLE), 0)
-    kept = [False] * len(density)
-    for i in range(len(density)):
-        up = page.parent[i]
-        kept[i] = not page.dropped[i] and (i == top or i > top and kept[up] and (
-            i in path or up not in path or up == core or top > 0 or density[i] >= threshold))
+    kept = _kept(page)
     blocks: dict[int, list[str]] = {}
     for element, block, text in page.pieces:
         if kept[element]:
