@@ -129,19 +129,20 @@ def sample(documents: DataFrame, per_language: int = DOCUMENTS_PER_LANGUAGE) ->
 def identify(documents: DataFrame, trees: Trees, text: str = "text", into: str = "lang_pred",
              score: str = "score") -> DataFrame:
     """Add the language of each text and its share of belief among the learnt languages."""
-    shared = documents.sparkSession.sparkContext.broadcast(trees)
+    # Plain arrays: workers could not unpack a class of this package without a copy of it.
+    shared = documents.sparkSession.sparkContext.broadcast((trees.languages, trees.grams, trees.bits, trees.escape))
 
     def start():
-        t = shared.value
-        n = len(t.languages)
-        names = np.array([*t.languages, "und"], object)
+        languages, known, bits, escape = shared.value
+        n = len(languages)
+        names = np.array([*languages, "und"], object)
 
         def compute(batch):
             best, share = np.full(batch.num_rows, n), np.zeros(batch.num_rows)
             column = batch.column(text)
             letters = pc.fill_null(pc.match_substring_regex(column, r"\pL"), False).to_numpy(zero_copy_only=False)
             for row, sizes, grams, starts in _grams(column) if n else ():
-                price = _price(grams, DEPTH, t.grams, t.bits, t.escape, n)
+                price = _price(grams, DEPTH, known, bits, escape, n)
                 total = np.zeros((len(sizes), n))
                 held = np.flatnonzero(sizes)
                 if len(held):

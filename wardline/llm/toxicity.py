@@ -160,10 +160,11 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, rows: int = LABELLE
 
 def score(documents: DataFrame, model: Model, text: str = "text", into: str = "toxicity") -> DataFrame:
     """Add ``into``, the chance from 0 to 1 that the text is toxic, to every row."""
-    shared = documents.sparkSession.sparkContext.broadcast(model)
+    # Plain values: workers could not unpack a class of this package without a copy of it.
+    shared = documents.sparkSession.sparkContext.broadcast((model.weights, model.base))
 
     def start():
-        weights, base = shared.value.weights, shared.value.base
+        weights, base = shared.value
         used = weights != 0
 
         def compute(batch):
