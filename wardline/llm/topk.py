@@ -7,7 +7,9 @@ score so far. The k-th score carries over from shard to shard within a task.
 
 Components are scaled and floored to integers, so scores are exact. Vectors that are
 null, empty, or hold null or non-finite components take no part, neither as queries
-nor as candidates. Rows that repeat an id count as rows of their own.
+nor as candidates. Rows that repeat an id count as rows of their own: each asks for its own
+best rows, and only leaves out itself. Vectors of different lengths have no product, so
+a query only meets vectors as long as itself.
 """
 
 from __future__ import annotations
@@ -26,7 +28,10 @@ QUERIES_PER_BLOCK = 256
 
 
 class Tree:
-    """A KD-tree: rows in leaf order, and per node its box, its rows and its children."""
+    """A KD-tree: rows in leaf order, and per node its box, its rows and its children.
+
+    ``ids`` has two columns: the id, and a number that tells rows with the same id apart.
+    """
 
     def __init__(self, ids: np.ndarray, points: np.ndarray):
         order, nodes = np.arange(len(ids)), []
@@ -54,12 +59,12 @@ class Tree:
         vars(tree).update(pickle.loads(content))
         return tree
 
-    def search(self, ids: np.ndarray, queries: np.ndarray, k: int, least: np.ndarray) -> list[tuple[int, int, int]]:
-        """(query, id, score) of up to k best rows per query that reach its ``least``, which rises."""
+    def search(self, ids: np.ndarray, queries: np.ndarray, k: int, least: np.ndarray) -> list[tuple[int, int, int, int]]:
+        """(query, its copy, id, score) of up to k best rows per query that reach its ``least``, which rises."""
         bounds = np.maximum(queries, 0) @ self.high.T + np.minimum(queries, 0) @ self.low.T
         found = []
         for i, (own, query, bound) in enumerate(zip(ids.tolist(), queries, bounds)):
-            best: list[tuple[int, int]] = []  # (score, -id): the worst of the best k comes first
+            best: list[tuple[int, int, int]] = []  # (score, -id, -copy): the worst of the best k comes first
             kth, open_nodes = least[i], [(-bound[0], 0)]
             while open_nodes and -open_nodes[0][0] >= kth:
                 a, b, left, right = self.rows[heapq.heappop(open_nodes)[1]]
@@ -70,8 +75,9 @@ class Tree:
                     continue
                 scores = self.points[a:b] @ query
                 for at in np.flatnonzero(scores >= kth):
-                    item = (int(scores[at]), -int(self.ids[a + at]))
-                    if -item[1] == own:
+                    other, copy = self.ids[a + at].tolist()
+                    item = (int(scores[at]), -other, -copy)
+                    if [other, copy] == own:
                         continue
                     if len(best) < k:
                         heapq.heappush(best, item)
@@ -80,7 +86,7 @@ class Tree:
                 if len(best) == k:
                     kth = max(kth, best[0][0])
             least[i] = kth
-            found += [(own, -other, score) for score, other in best]
+            found += [(*own, -other, score) for score, other, _ in best]
         return found
 
 
@@ -96,33 +102,37 @@ def search(vectors: DataFrame, is_query, k: int = 5, scale: int = 256, key: str
         "v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     rows = (vectors.select(F.col(key).alias("id"), F.col(vector).cast("array<double>").alias("v"), is_query.alias("asks"))
             .where(F.col("id").isNotNull() & whole)
-            .select("id", F.transform("v", lambda x: F.floor(x * scale).cast("double")).alias("v"), "asks"))
+            .select("id", F.transform("v", lambda x: F.floor(x * scale).cast("double")).alias("v"), "asks")
+            .withColumn("copy", F.row_number().over(Window.partitionBy("id").orderBy("v", "asks")).cast("long"))
+            .withColumn("length", F.size("v")))
     shards = 1 + rows.count() // SHARD_ROWS
 
     def plant(table: pa.Table) -> pa.Table:
-        tree = Tree(table.column("id").to_numpy(), _matrix(table.column("v")))
-        return pa.table({"shard": table.column("shard")[:1].cast(pa.int64()), "tree": pa.array([pickle.dumps(vars(tree))], pa.binary())})
+        ids = np.stack([table.column("id").to_numpy(), table.column("copy").to_numpy()], axis=1)
+        tree = pickle.dumps(vars(Tree(ids, _matrix(table.column("v")))))
+        return pa.table({"length": table.column("length")[:1], "shard": table.column("shard")[:1].cast(pa.int64()),
+                         "tree": pa.array([tree], pa.binary())})
 
-    trees = (rows.select("id", "v", F.pmod(F.xxhash64("id"), F.lit(shards)).alias("shard"))
-             .groupBy("shard").applyInArrow(plant, "shard long, tree binary"))
+    trees = (rows.select("id", "copy", "v", "length", F.pmod(F.xxhash64("id", "copy"), F.lit(shards)).alias("shard"))
+             .groupBy("length", "shard").applyInArrow(plant, "length int, shard long, tree binary"))
     asked = rows.where("asks")
-    blocks = (asked.withColumn("block", F.pmod(F.xxhash64("id", F.lit(1)), F.lit(1 + asked.count() // QUERIES_PER_BLOCK)))
-              .groupBy("block").agg(F.collect_list("id").alias("ids"), F.flatten(F.collect_list("v")).alias("queries"))
+    blocks = (asked.withColumn("block", F.pmod(F.xxhash64("copy", "id"), F.lit(1 + asked.count() // QUERIES_PER_BLOCK)))
+              .groupBy("length", "block").agg(F.flatten(F.collect_list(F.array("id", "copy"))).alias("ids"), F.flatten(F.collect_list("v")).alias("queries"))
               .withColumn("shard", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long")))))
 
     def visit(batches):
-        least: dict[int, np.ndarray] = {}
+        least: dict[tuple[int, int], np.ndarray] = {}
         for batch in batches:
-            for block, ids, queries, tree in zip(*(batch.column(c) for c in ("block", "ids", "queries", "tree"))):
-                ids = ids.values.to_numpy()
+            for length, block, ids, queries, tree in zip(*(batch.column(c) for c in ("length", "block", "ids", "queries", "tree"))):
+                ids = ids.values.to_numpy().reshape(-1, 2)
                 queries = queries.values.to_numpy().reshape(len(ids), -1)
-                bound = least.setdefault(block.as_py(), np.full(len(ids), -np.inf))
+                bound = least.setdefault((length.as_py(), block.as_py()), np.full(len(ids), -np.inf))
                 found = Tree.read(tree.as_py()).search(ids, queries, k, bound)
-                columns = zip(*found) if found else ([], [], [])
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["query_id", "id", "score"])
+                columns = zip(*found) if found else ([], [], [], [])
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["query_id", "copy", "id", "score"])
 
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
-    return (blocks.join(trees, "shard").mapInArrow(visit, "query_id long, id long, score long")
+    order = Window.partitionBy("query_id", "copy").orderBy(F.desc("score"), "id")
+    return (blocks.join(trees, ["length", "shard"]).mapInArrow(visit, "query_id long, copy long, id long, score long")
             .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", F.col("id").alias(key), "score"))
 
