@@ -172,3 +172,23 @@ def test_top_k_matches_brute_force(spark):
     assert sorted(map(tuple, topk.search(table, F.col("vec_id") % 50 == 0).collect())) == sorted(want)
     assert topk.search(table.limit(0), F.col("vec_id") % 50 == 0).count() == 0
     assert neighbours.near_duplicates(table.limit(0)).count() == 0
+
+
+def test_top_k_of_repeated_ids_and_mixed_lengths(spark):
+    """Equal rows ask and answer apart; vectors only meet others as long as themselves."""
+    rows = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (0, [0.0, 2.0]), (1, [3.0, 1.0]), (2, [1.0]), (3, [5.0]), (50, [1.0, 2.0, 3.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    want = []
+    for i, (own, q) in enumerate(rows):
+        if own % 50 == 0:
+            best = sorted((-int(np.dot(q, v) * 256 * 256), other) for j, (other, v) in enumerate(rows) if j != i and len(v) == len(q))
+            want += [(own, rank, other, -score) for rank, (score, other) in enumerate(best[:5], 1)]
+    assert sorted(map(tuple, topk.search(table, F.col("vec_id") % 50 == 0).collect())) == sorted(want)
+
+
+def test_huge_and_tiny_vectors_link(spark):
+    """The squares of these components leave the range of doubles."""
+    rows = [(1, [1e200, 2e200]), (2, [1.0, 2.0]), (3, [1e-200, 2e-200]), (4, [-1e308, -1e308]), (5, [1e-310, 1e-310]), (6, [float("inf"), 1.0])]
+    table = spark.createDataFrame([(i, v, "x") for i, v in rows], "vec_id long, embedding array<double>, label string")
+    got = {r.vec_id: (r.n_links, r.component_id) for r in neighbours.near_duplicates(table).collect()}
+    assert got == {1: (3, 1), 2: (3, 1), 3: (3, 1), 4: (0, 4), 5: (3, 1), 6: (0, 6)}

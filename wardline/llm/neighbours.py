@@ -46,13 +46,16 @@ def _nodes(vectors: DataFrame, key: str, vector: str, label: str) -> DataFrame:
             digests, units = [], []
             for v, name in zip(batch.column(1), batch.column(2).to_pylist()):
                 x = np.array(v.as_py() or [], dtype=np.float64) if v.is_valid else np.zeros(0)
-                norm = np.sqrt((x * x).sum())
+                most = np.abs(x).max(initial=0)
+                # A power of two is exact, and keeps the squares of huge and tiny components in range.
+                scaled = np.ldexp(x, -np.frexp(most)[1]) if np.isfinite(most) else x
+                norm = np.sqrt((scaled * scaled).sum())
                 if name is None or not np.isfinite(norm) or norm == 0:
                     digests.append(None)
                     units.append(None)
                 else:
                     digests.append(hashlib.blake2b((x + 0.0).tobytes() + name.encode(), digest_size=16).digest())
-                    units.append((x / norm).tobytes())
+                    units.append((scaled / norm).tobytes())
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(digests, pa.binary()),
                                               pa.array(units, pa.binary())], ["id", "label", "digest", "unit"])
 
