@@ -142,6 +142,16 @@ def test_mixture_takes_each_source_to_its_target(documents):
     assert sum(len(r.text.split()) for r in texts.where("text NOT LIKE '% %'").collect()) > 0
 
 
+def test_mixture_returns_every_row(spark, tmp_path):
+    """Repeated rows, with words and without, stay rows of their own."""
+    rows = [(1, "", "a"), (1, "", "a"), (1, None, "a"), (2, "b c", "a"), (2, "b c", "a"), (3, " ", None), (3, " ", None), (None, "d", "b")]
+    for name, part in (("some", rows), ("none", [])):
+        spark.createDataFrame(part, "doc_id long, text string, source string").write.parquet(f"{tmp_path}/{name}/documents.parquet")
+    got = [(r.doc_id, r["size"]) for r in mixing.document_shares(spark, f"{tmp_path}/some").collect()]
+    assert sorted(got, key=str) == sorted(((i, len((t or "").split())) for i, t, _ in rows), key=str)
+    assert mixing.document_shares(spark, f"{tmp_path}/none").count() == 0
+
+
 def test_language_trees_tell_made_up_languages_apart(spark):
     rng = random.Random(1)
     say = lambda letters: " ".join("".join(rng.choice(letters) for _ in range(5)) for _ in range(30))

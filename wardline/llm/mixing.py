@@ -181,7 +181,10 @@ def document_shares(spark: SparkSession, sf_dir: str) -> DataFrame:
              .select("doc_id", "size", "source_size", "target", "source_no", "start", "words"))
     none = streams.select("doc_id", "size", "source_size", "target", "source_no", "start", F.lit(0).cast("long").alias("words"))
     return (taken.unionByName(none).groupBy("doc_id", "size", "source_size", "target", "source_no", "start")
-            .agg(F.sum("words").alias("taken")).drop("source_no", "start"))
+            .agg(F.sum("words").alias("taken"), F.count_if(F.col("size") == 0).alias("rows"))
+            # Rows without words have no place of their own in the stream, so repeats meet here.
+            .withColumn("row", F.explode(F.sequence(F.lit(1).cast("long"), F.greatest("rows", F.lit(1)))))
+            .select("doc_id", "size", "source_size", "target", "taken"))
 
 
 def mixed_documents(documents: DataFrame, **options) -> DataFrame:
