@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from wardline.operators import grid
 from wardline.plans import neighbours as N
@@ -98,3 +99,11 @@ def test_few_rows_find_what_there_is(spark, tmp_path):
     assert got == [(1, 1, 0.0), (1, 2, 5.0), (2, 1, 5.0), (2, 2, 0.0), (3, 1, 100.0), (3, 2, pytest.approx(97.0824)), (3, 3, 0.0)]
     assert [r.point for r in grid.dense_regions(points, ["x", "y"], 5.0, 3, keep).where("core").orderBy("point").collect()] == [1, 2]
     assert grid.dense_regions(points.where("false"), ["x", "y"], 5.0, 3, keep).count() == 0
+
+
+def test_repeated_queries_are_not_broadcast(spark, capsys):
+    """A query is repeated for every cell around it, so even a small table can outgrow the driver."""
+    points = spark.range(10).select(F.col("id").alias("point"), F.col("id").cast("double").alias("x"))
+    grid.within(points, points, ["x"], 1.0).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan

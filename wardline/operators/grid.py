@@ -3,6 +3,10 @@
 Points are distinct coordinates with a weight, the number of rows there, so the work
 follows the resolution of the measurements and not the number of rows. A search within
 a radius looks at the cells next to a point's own, with the radius as the cells' side.
+
+Queries are repeated once per cell around them, and tables of pairs take far less room
+on disk than in memory. Spark cannot tell their size in advance, so joins with them are
+always merge joins: none of them is gathered on the driver to be broadcast.
 """
 
 from __future__ import annotations
@@ -38,7 +42,7 @@ def within(queries: DataFrame, points: DataFrame, dims: Sequence[str], radius: f
                      F.explode(F.array(*[F.col("cell") + F.lit(a) for a in around])).alias("cell")))
     placed = points.withColumn("cell", _cell(dims, radius))
     same = [F.col(f"q_{c}") == F.col(c) for c in by]
-    met = asked.join(placed, [asked["cell"] == placed["cell"], *same]).drop("cell")
+    met = asked.join(placed.hint("merge"), [asked["cell"] == placed["cell"], *same]).drop("cell")
     squares = sum(((F.col(f"q_{d}") - F.col(d)) * (F.col(f"q_{d}") - F.col(d)) for d in dims), F.lit(0.0))
     return met.where(squares <= radius * radius).withColumn("distance", F.sqrt(squares))
 
