@@ -88,10 +88,11 @@ def outlier_scores(spark: SparkSession, base: str, neighbours: int = 20) -> Data
                         (F.col("weight") - (F.col("q_point") == F.col("point")).cast("int")).alias("weight")).where("weight > 0"))
     reach = near.groupBy("point").agg(F.max("distance").alias("reach"))
     spread = F.sum(F.col("weight") * F.greatest("distance", "other_reach")) / F.sum("weight")
-    density = keep(near.join(reach.toDF("other", "other_reach"), "other").groupBy("point")
+    density = keep(near.join(reach.toDF("other", "other_reach").hint("merge"), "other").groupBy("point")
                    .agg((1 / (spread + 1e-10)).alias("density")).join(reach, "point"), "density")
     factor = F.sum(F.col("weight") * F.col("other_density")) / F.sum("weight")
-    scores = (near.join(density.select(F.col("point").alias("other"), F.col("density").alias("other_density")), "other")
+    others = density.select(F.col("point").alias("other"), F.col("density").alias("other_density"))
+    scores = (near.join(others.hint("merge"), "other")
               .groupBy("point").agg(factor.alias("around")).join(density, "point")
               .select("point", (F.col("around") / F.col("density")).alias("outlier_factor"), F.col("reach").alias("distance")))
     placed = points.select("point", *VITALS).join(scores, "point", "left").drop("point")
