@@ -70,7 +70,7 @@ def nearest(queries: DataFrame, points: DataFrame, dims: Sequence[str], rows: in
                 .withColumn("held", F.sum("weight").over(ranked))
                 .withColumn("reach", reach).where("distance <= reach").drop("held", "reach"))
         found.append(keep(near, f"within={radius}"))
-        left = left.join(found[-1].select(F.col("q_point").alias("point")), "point", "left_anti")
+        left = left.join(found[-1].select(F.col("q_point").alias("point")).hint("merge"), "point", "left_anti")
         if last or left.isEmpty():
             break
         radius *= 2
