@@ -192,3 +192,10 @@ def test_huge_and_tiny_vectors_link(spark):
     table = spark.createDataFrame([(i, v, "x") for i, v in rows], "vec_id long, embedding array<double>, label string")
     got = {r.vec_id: (r.n_links, r.component_id) for r in neighbours.near_duplicates(table).collect()}
     assert got == {1: (3, 1), 2: (3, 1), 3: (3, 1), 4: (0, 4), 5: (3, 1), 6: (0, 6)}
+
+
+def test_repeated_query_blocks_are_not_broadcast(spark, capsys):
+    table = spark.range(60).select(F.col("id").alias("vec_id"), F.array(F.col("id") / 64).alias("embedding"))
+    topk.search(table, F.col("vec_id") % 50 == 0).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan

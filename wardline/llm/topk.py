@@ -132,7 +132,8 @@ def search(vectors: DataFrame, is_query, k: int = 5, scale: int = 256, key: str
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["query_id", "copy", "id", "score"])
 
     order = Window.partitionBy("query_id", "copy").orderBy(F.desc("score"), "id")
-    return (blocks.join(trees, ["length", "shard"]).mapInArrow(visit, "query_id long, copy long, id long, score long")
+    # Every block is repeated for every shard, which Spark's size estimate leaves out: never broadcast it.
+    return (blocks.join(trees.hint("merge"), ["length", "shard"]).mapInArrow(visit, "query_id long, copy long, id long, score long")
             .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", F.col("id").alias(key), "score"))
 
