@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from wardline.functions import measure as M
+from wardline.operators import snapshot_features as SF
+from wardline.sources.tables import read_table
 
 
 def one_col(spark, values):
@@ -73,3 +77,14 @@ def test_whitelist_and_flags(spark):
 def test_present_marks_missing_markers(spark):
     rows = one_col(spark, ["", " {} ", None, "84"]).select(M.present("x").alias("p")).collect()
     assert [r["p"] for r in rows] == [False, False, False, True]
+
+
+def test_generated_methods_stay_short_enough_to_compile(spark, small_dir, capsys):
+    """The JVM only interprets methods over 8,000 bytes, which makes cleaning a whole table slow."""
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # only a final plan shows its generated code
+    try:
+        SF.cleaned(read_table(spark, small_dir, "snapshots")).explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert max(sizes) < 8000
