@@ -8,7 +8,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from wardline.plans import evaluation, explain, scoring, serving
+from wardline.models import dataset as D
+from wardline.plans import evaluation, explain, learners, scoring, serving
 
 MODELS = ("risk24h_v3", "risk24h_v4")
 
@@ -118,3 +119,16 @@ def test_what_if_jobs_cover_every_feature(spark, small_dir):
     assert grid.agg(F.min("probability"), F.max("probability")).first()[0] >= 0
     both = serving.multi_model_score(spark, small_dir, ("gbt",)).count()
     assert both == scoring.batch_score(spark, small_dir).count()
+
+
+def test_a_learner_builds_its_feature_table_once(spark, mid_dir, monkeypatch):
+    built, whole = spark.sparkContext.accumulator(0), D.labelled_features(spark, mid_dir)
+
+    def counted(batches):
+        for batch in batches:
+            built.add(batch.num_rows)
+            yield batch
+
+    monkeypatch.setattr(D, "labelled_features", lambda *_: whole.mapInArrow(counted, whole.schema))
+    assert learners.fit_discriminant(spark, mid_dir).count() == 2
+    assert built.value == whole.count()
