@@ -132,3 +132,19 @@ def test_a_learner_builds_its_feature_table_once(spark, mid_dir, monkeypatch):
     monkeypatch.setattr(D, "labelled_features", lambda *_: whole.mapInArrow(counted, whole.schema))
     assert learners.fit_discriminant(spark, mid_dir).count() == 2
     assert built.value == whole.count()
+
+
+@pytest.mark.parametrize("job, builds", [(explain.contribution_profile, 1), (explain.contribution_dependence, 1),
+                                         (explain.partial_dependence, 2)])
+def test_explanations_build_the_feature_table_no_more_than_needed(spark, small_dir, monkeypatch, job, builds):
+    scoring.fitted(spark, small_dir)
+    built, whole = spark.sparkContext.accumulator(0), D.feature_rows(spark, small_dir)
+
+    def counted(batches):
+        for batch in batches:
+            built.add(batch.num_rows)
+            yield batch
+
+    monkeypatch.setattr(D, "feature_rows", lambda *_: whole.mapInArrow(counted, whole.schema))
+    assert job(spark, small_dir).collect()
+    assert built.value == builds * whole.count()
