@@ -14,6 +14,7 @@ import datetime as _dt
 import json
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (GBTClassificationModel, GBTClassifier,
                                        LogisticRegression, RandomForestClassificationModel,
@@ -24,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.models import trees as TR
-from wardline.operators.ordered import exact_quantiles
+from wardline.operators.ordered import quantiles_of_counts, value_counts
 
 # Stand-in for a missing input, below every real reading. Trees split it off as
 # its own branch, so "not measured" can carry risk of its own.
@@ -135,8 +136,11 @@ def describe(bundle_model: PipelineModel, scored_train: DataFrame, features: lis
     stats = scored_train.agg(F.avg("probability").alias("mean"),
                              F.stddev_pop("probability").alias("std"),
                              F.count(F.lit(1)).alias("n")).first()
-    edges = exact_quantiles(scored_train, [], "probability", [i / 100 for i in range(1, 100)],
-                            name="edges").first()
+    counts = value_counts(scored_train, [], "probability").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        edges = quantiles_of_counts(counts, [], [i / 100 for i in range(1, 100)], name="edges").first()
+    finally:
+        counts.unpersist()
     return {"model_name": model_name, "features": features,
             "created": created or _dt.datetime.now(_dt.timezone.utc).strftime("%Y-%m-%d %H:%M:%S"),
             "score_mean": stats["mean"], "score_std": stats["std"], "n_train": stats["n"],
