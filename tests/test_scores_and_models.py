@@ -6,8 +6,10 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.ml import Pipeline
 from pyspark.sql import functions as F
 
+from wardline.models import bundle as B
 from wardline.models import dataset as D
 from wardline.plans import evaluation, explain, learners, scoring, serving
 
@@ -148,3 +150,27 @@ def test_explanations_build_the_feature_table_no_more_than_needed(spark, small_d
     monkeypatch.setattr(D, "feature_rows", lambda *_: whole.mapInArrow(counted, whole.schema))
     assert job(spark, small_dir).collect()
     assert built.value == builds * whole.count()
+
+
+@pytest.mark.parametrize("job, setting", [(learners.ensemble_fit, {"bags": 1})])
+def test_models_score_each_snapshot_once_per_fit(spark, mid_dir, monkeypatch, job, setting):
+    scored, models, fits = spark.sparkContext.accumulator(0), [], []
+    score_of, train = B.probability, Pipeline.fit
+
+    def counted(batches):
+        for batch in batches:
+            scored.add(batch.num_rows)
+            yield batch
+
+    def watched(df):
+        out = score_of(df)
+        plain = out.select([c for c, kind in out.dtypes if kind != "vector"])
+        models.append(1)
+        return plain.mapInArrow(counted, plain.schema)
+
+    monkeypatch.setattr(B, "probability", watched)
+    monkeypatch.setattr(Pipeline, "fit", lambda *args: fits.append(1) or train(*args))
+    limit = spark.conf.get("spark.sql.codegen.hugeMethodLimit")
+    assert job(spark, mid_dir, **setting).count() and len(models) == len(fits)
+    assert scored.value == len(fits) * D.labelled_features(spark, mid_dir).count()
+    assert spark.conf.get("spark.sql.codegen.hugeMethodLimit") == limit
