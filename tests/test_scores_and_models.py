@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from wardline.models import bundle as B
 from wardline.models import dataset as D
-from wardline.plans import evaluation, explain, learners, scoring, serving
+from wardline.plans import evaluation, explain, learners, scoring, serving, validation
 
 MODELS = ("risk24h_v3", "risk24h_v4")
 
@@ -152,7 +152,8 @@ def test_explanations_build_the_feature_table_no_more_than_needed(spark, small_d
     assert built.value == builds * whole.count()
 
 
-@pytest.mark.parametrize("job, setting", [(learners.ensemble_fit, {"bags": 1})])
+@pytest.mark.parametrize("job, setting", [(learners.ensemble_fit, {"bags": 1}),
+                                          (validation.validation_curves, {"shares": (1.0,)})])
 def test_models_score_each_snapshot_once_per_fit(spark, mid_dir, monkeypatch, job, setting):
     scored, models, fits = spark.sparkContext.accumulator(0), [], []
     score_of, train = B.probability, Pipeline.fit
