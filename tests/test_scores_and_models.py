@@ -175,3 +175,11 @@ def test_models_score_each_snapshot_once_per_fit(spark, mid_dir, monkeypatch, jo
     assert job(spark, mid_dir, **setting).count() and len(models) == len(fits)
     assert scored.value == len(fits) * D.labelled_features(spark, mid_dir).count()
     assert spark.conf.get("spark.sql.codegen.hugeMethodLimit") == limit
+
+
+def test_fits_start_few_tasks_per_pass(spark):
+    rows = spark.range(1000).repartition(64).persist()
+    packed = D.for_fit(rows)
+    assert packed.rdd.getNumPartitions() == 2 * spark.sparkContext.defaultParallelism
+    assert sorted(r.id for r in packed.collect()) == list(range(1000))
+    rows.unpersist()
