@@ -183,3 +183,12 @@ def test_fits_start_few_tasks_per_pass(spark):
     assert packed.rdd.getNumPartitions() == 2 * spark.sparkContext.defaultParallelism
     assert sorted(r.id for r in packed.collect()) == list(range(1000))
     rows.unpersist()
+
+
+def test_missing_bundles_are_fitted_on_one_feature_table(spark, small_dir, monkeypatch):
+    tables, kinds = [], []
+    monkeypatch.setattr(scoring.B, "exists", lambda spark, path: "/forest/" in path)
+    monkeypatch.setattr(scoring.D, "labelled_features", lambda spark, base: tables.append(base) or spark.range(1))
+    monkeypatch.setattr(scoring, "_fit_bundle", lambda spark, base, kind, lab: (kinds.append(kind), lab))
+    scoring.fit_missing(spark, small_dir, ("gbt", "forest", "logistic"))
+    assert (tables, kinds) == ([small_dir], ["gbt", "logistic"])
