@@ -183,6 +183,8 @@ def test_fits_start_few_tasks_per_pass(spark):
     assert packed.rdd.getNumPartitions() == 2 * spark.sparkContext.defaultParallelism
     assert sorted(r.id for r in packed.collect()) == list(range(1000))
     rows.unpersist()
+    few = spark.range(1000).repartition(3)
+    assert D.for_fit(few) is few
 
 
 def test_missing_bundles_are_fitted_on_one_feature_table(spark, small_dir, monkeypatch):

@@ -49,9 +49,11 @@ def for_fit(rows: DataFrame) -> DataFrame:
 
     A fit reads its rows hundreds of times and starts a task per partition each time. With
     the many partitions of a shuffle, starting tasks takes longer than the work in them.
+    Rows in few partitions are returned as they are: random draws of a fit follow their order.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.coalesce(max(2 * cores, -(-rows.count() // ROWS_PER_TASK)))
+    tasks = max(2 * cores, -(-rows.count() // ROWS_PER_TASK))
+    return rows.coalesce(tasks) if tasks < rows.rdd.getNumPartitions() else rows
 
 
 def labelled_features(spark: SparkSession, base: str, keep: list[str] | None = None) -> DataFrame:
